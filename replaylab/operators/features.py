@@ -117,17 +117,14 @@ CARDS_SEEN_COLUMNS = [
 ]
 
 
-def cards_seen_by_turn(accepted: DataFrame, sets: CardSets, turns: Sequence[int] = tuple(range(1, 9)),
-                       keep: Sequence[str] = ()) -> DataFrame:
-    """Per first game and turn, running lands and spells seen, flood share and flood bin.
+def seen_by_turn(sets: CardSets, turns: Sequence[int] = tuple(range(1, 9))) -> Column:
+    """Array of ``(turn, lands_seen, spells_seen)`` structs for the requested turns.
 
     Running totals start from the kept hand (``kept_lands`` lands and
     ``7 - kept_lands`` spells) and add each turn's draws; a null draw list
     adds nothing, so a finished game carries its totals to turn 8. The
-    running sums are plain column arithmetic, and the rows for the requested
-    turns are generated with ``inline``, so there is no window and no shuffle.
+    running sums are plain column arithmetic: no window and no shuffle.
     """
-    games = first_games(accepted)
     kept = count_members(kept_hand(F.col("num_mulligans")), sets.land_ids)
     lands = [kept]
     spells = [F.lit(7) - kept]
@@ -135,23 +132,36 @@ def cards_seen_by_turn(accepted: DataFrame, sets: CardSets, turns: Sequence[int]
         drawn_lands = count_members(name, sets.land_ids)
         lands.append(lands[-1] + drawn_lands)
         spells.append(spells[-1] + (token_count(name) - drawn_lands))
-    per_turn = F.array(*[
-        F.struct(F.lit(t).alias("turn"), lands[t].alias("lands_seen"), spells[t].alias("spells_seen"))
+    return F.array(*[
+        F.struct(F.lit(t).alias("turn"), lands[t].cast("int").alias("lands_seen"),
+                 spells[t].cast("int").alias("spells_seen"))
         for t in turns
     ])
-    rows = games.select(
+
+
+def with_flood(rows: DataFrame) -> DataFrame:
+    """Add ``flood`` (share of lands among cards seen) and its bin."""
+    total = F.col("lands_seen") + F.col("spells_seen")
+    return rows.withColumns({
+        "flood": F.col("lands_seen") / total,
+        "flood_bin": flood_bin(F.col("lands_seen"), total),
+    })
+
+
+def cards_seen_by_turn(accepted: DataFrame, sets: CardSets, turns: Sequence[int] = tuple(range(1, 9)),
+                       keep: Sequence[str] = ()) -> DataFrame:
+    """Per first game and turn, running lands and spells seen, flood share and flood bin.
+
+    The rows for the requested turns are generated with ``inline`` from one
+    projected array, so the plan stays a single narrow stage.
+    """
+    rows = first_games(accepted).select(
         "source_file", "draft_id", "match_number", "on_play", "won", *keep,
-        F.inline(per_turn),
+        F.inline(seen_by_turn(sets, turns)),
     )
-    total = F.col("lands_seen") + F.col("spells_seen")
-    return rows.select(
+    return with_flood(rows).select(
         "source_file", "draft_id", "match_number", "on_play", "won",
-        F.col("turn").cast("int").alias("turn"),
-        F.col("lands_seen").cast("int").alias("lands_seen"),
-        F.col("spells_seen").cast("int").alias("spells_seen"),
-        (F.col("lands_seen") / total).alias("flood"),
-        flood_bin(F.col("lands_seen"), total).alias("flood_bin"),
-        *keep,
+        F.col("turn").cast("int").alias("turn"), "lands_seen", "spells_seen", "flood", "flood_bin", *keep,
     )
 
 
@@ -161,24 +171,38 @@ THIRD_LAND_COLUMNS = [
 ]
 
 
-def third_land_turn(accepted: DataFrame, sets: CardSets, promote: bool = True) -> DataFrame:
-    """Kept two-land first hands with lands on the board at turns 3-5 and the third-land turn.
+def with_board_features(games: DataFrame) -> DataFrame:
+    """Add board sizes at turns 3-5, the third-land turn and the on-curve flag.
 
     Board sizes are token counts of the end-of-turn lands-in-play lists, with
     no catalogue lookup; a null or empty list is 0. ``turn_hit_land`` is the
-    first of turns 3, 4, 5 with at least three lands, else 6. With
-    ``promote`` a two-land hand holding a land finder counts as three lands
-    and is left out.
+    first of turns 3, 4, 5 with at least three lands, else 6.
     """
-    games = with_hand_features(first_games(accepted), sets, promote=promote)
-    two_landers = games.where((F.col("num_mulligans") == 0) & (F.col("lands") == 2))
     boards = {f"lands_t{t}": token_count(f"user_turn_{t}_eot_user_lands_in_play").cast("int")
               for t in BOARD_TURNS}
     hit = F.when(F.col("lands_t3") >= 3, F.lit(3)).when(F.col("lands_t4") >= 3, F.lit(4)) \
         .when(F.col("lands_t5") >= 3, F.lit(5)).otherwise(F.lit(6))
-    return two_landers.withColumns(boards).select(
-        "source_file", "draft_id", "match_number", "on_play", "won",
-        "lands_t3", "lands_t4", "lands_t5",
-        hit.alias("turn_hit_land"),
-        (F.col("lands_t3") >= 3).alias("on_curve"),
-    )
+    return games.withColumns(boards).withColumns({
+        "turn_hit_land": hit,
+        "on_curve": F.col("lands_t3") >= 3,
+    })
+
+
+def two_land_keep() -> Column:
+    """Kept first hand with two lands (``lands`` is promoted or raw, as computed)."""
+    return (F.col("num_mulligans") == 0) & (F.col("lands") == 2)
+
+
+def third_land_features(accepted: DataFrame, sets: CardSets, promote: bool = True) -> DataFrame:
+    """Every first game with the two-land-keep flag and the board features."""
+    games = with_hand_features(first_games(accepted), sets, promote=promote)
+    return with_board_features(games).withColumn("two_land_keep", two_land_keep())
+
+
+def third_land_turn(accepted: DataFrame, sets: CardSets, promote: bool = True) -> DataFrame:
+    """Kept two-land first hands with lands on the board at turns 3-5 and the third-land turn.
+
+    With ``promote`` a two-land hand holding a land finder counts as three
+    lands and is left out.
+    """
+    return third_land_features(accepted, sets, promote).where("two_land_keep").select(*THIRD_LAND_COLUMNS)
