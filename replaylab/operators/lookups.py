@@ -29,10 +29,10 @@ class IdSetTooLarge(ValueError):
 def collect_id_set(ids: DataFrame, column: str = "id", limit: int = MAX_INLINE_IDS) -> list[int]:
     """Distinct non-null ids of one column, after checking their number is within ``limit``."""
     distinct = ids.select(F.col(column).cast("bigint").alias("id")).where(F.col("id").isNotNull()).distinct()
-    n = distinct.count()
-    if n > limit:
-        raise IdSetTooLarge(f"{n} ids exceed the inline bound of {limit}")
-    return sorted(r["id"] for r in distinct.collect())
+    rows = distinct.limit(limit + 1).collect()
+    if len(rows) > limit:
+        raise IdSetTooLarge(f"more than {limit} ids exceed the inline bound")
+    return sorted(r["id"] for r in rows)
 
 
 @dataclass(frozen=True)
@@ -45,16 +45,25 @@ class CardSets:
 
 def card_sets(cards: DataFrame, land_finders: DataFrame, lands_override: bool = False,
               limit: int = MAX_INLINE_IDS) -> CardSets:
-    """Collect the bounded id sets of a catalogue.
+    """Collect the bounded id sets of a catalogue in one job.
 
-    With ``lands_override`` the land-finder cards count as lands too.
+    Only ids that are lands or land finders are brought back, at most
+    ``2 * limit`` rows; past that the sets are too large to inline and
+    ``IdSetTooLarge`` is raised. With ``lands_override`` the land-finder
+    cards count as lands too.
     """
-    catalogue = card_catalogue(cards)
-    finders = land_finder_ids(cards, land_finders)
-    land_rows = catalogue.where("is_land").select("id")
-    if lands_override:
-        land_rows = land_rows.unionByName(finders.select("id"))
-    return CardSets(
-        land_ids=tuple(collect_id_set(land_rows, limit=limit)),
-        finder_ids=tuple(collect_id_set(finders, limit=limit)),
+    finders = land_finder_ids(cards, land_finders).select("id", F.lit(True).alias("is_finder"))
+    flagged = (
+        card_catalogue(cards)
+        .join(finders, "id", "left")
+        .select("id", "is_land", F.coalesce("is_finder", F.lit(False)).alias("is_finder"))
+        .where(F.col("id").isNotNull() & (F.col("is_land") | F.col("is_finder")))
+        .groupBy("id")
+        .agg(F.bool_or("is_land").alias("is_land"), F.bool_or("is_finder").alias("is_finder"))
     )
+    rows = flagged.limit(2 * limit + 1).collect()
+    lands = sorted(r["id"] for r in rows if r["is_land"] or (lands_override and r["is_finder"]))
+    found = sorted(r["id"] for r in rows if r["is_finder"])
+    if len(lands) > limit or len(found) > limit:
+        raise IdSetTooLarge(f"catalogue id sets exceed the inline bound of {limit}")
+    return CardSets(land_ids=tuple(lands), finder_ids=tuple(found))

@@ -15,9 +15,11 @@ never by position, and a bad file is rejected whole:
 
 Validation is one partial aggregation per file (bounded output: one row per
 upload), so a file holding a large share of all rows never lands in one task.
-Accepted rows are kept with a semi join against the accepted-file list, which
-is broadcast when the number of uploads is within a checked bound and joined
-by shuffle beyond it.
+Accepted rows are kept with a semi join against the accepted-file list. That
+list is the output of an aggregation, so adaptive execution measures its real
+size when the aggregation finishes and broadcasts it only when it is under
+``spark.sql.adaptive.autoBroadcastJoinThreshold``; otherwise the join
+shuffles.
 """
 
 from __future__ import annotations
@@ -29,6 +31,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
+    DataType,
     DoubleType,
     IntegerType,
     LongType,
@@ -47,10 +50,6 @@ from replaylab.columns import (
 from replaylab.functions.cards import NUMERIC_TOKEN, parse_card_list
 from replaylab.functions.flags import flag_to_int
 
-# Uploads are broadcast to the semi join up to this many files; above it the
-# join shuffles (adaptive execution still splits a skewed file partition).
-BROADCAST_FILE_LIMIT = 200_000
-
 # A whole card list is valid when it is numeric tokens joined by pipes.
 _VALID_LIST = "^{tok}([|]{tok})*$".format(tok=NUMERIC_TOKEN.strip("^$"))
 
@@ -83,28 +82,31 @@ class IngestResult:
     manifest: DataFrame
 
 
-def _column_or_null(df: DataFrame, name: str) -> Column:
-    if name in df.columns:
+def column_types(df: DataFrame) -> dict[str, DataType]:
+    """Column name to type, read once (each schema access is a round trip to the JVM)."""
+    return {f.name: f.dataType for f in df.schema.fields}
+
+
+def _column_or_null(types: dict[str, DataType], name: str) -> Column:
+    if name in types:
         return F.col(name)
     return F.lit(None).cast("string")
 
 
-def _dtype(df: DataFrame, name: str):
-    if name in df.columns:
-        return df.schema[name].dataType
-    return StringType()
+def _dtype(types: dict[str, DataType], name: str) -> DataType:
+    return types.get(name, StringType())
 
 
-def _as_int(df: DataFrame, name: str) -> Column:
-    c = _column_or_null(df, name)
-    if isinstance(_dtype(df, name), StringType):
+def _as_int(types: dict[str, DataType], name: str) -> Column:
+    c = _column_or_null(types, name)
+    if isinstance(_dtype(types, name), StringType):
         return F.trim(c).try_cast("int")
     return c.cast("int")
 
 
-def _is_bad_integer(df: DataFrame, name: str) -> Column:
-    c = _column_or_null(df, name)
-    if isinstance(_dtype(df, name), StringType):
+def _is_bad_integer(types: dict[str, DataType], name: str) -> Column:
+    c = _column_or_null(types, name)
+    if isinstance(_dtype(types, name), StringType):
         return c.isNotNull() & F.trim(c).try_cast("int").isNull()
     return F.lit(False)
 
@@ -113,11 +115,10 @@ def _bad_list(c: Column) -> Column:
     return c.isNotNull() & (c != F.lit("")) & ~c.rlike(_VALID_LIST)
 
 
-def _card_list(df: DataFrame, name: str) -> Column:
-    dtype = _dtype(df, name)
-    if isinstance(dtype, ArrayType):
+def _card_list(types: dict[str, DataType], name: str) -> Column:
+    if isinstance(_dtype(types, name), ArrayType):
         return F.col(name).cast(ArrayType(LongType()))
-    return parse_card_list(_column_or_null(df, name))
+    return parse_card_list(_column_or_null(types, name))
 
 
 def _missing_columns(header: Column) -> Column:
@@ -127,17 +128,18 @@ def _missing_columns(header: Column) -> Column:
 
 def file_checks(replays: DataFrame) -> DataFrame:
     """Per-file row counts and validation flags (one row per file with rows)."""
+    types = column_types(replays)
     bad_flag = F.lit(False)
     for name in FLAG_COLUMNS:
-        bad_flag = bad_flag | flag_to_int(_column_or_null(replays, name), _dtype(replays, name)).isNull()
+        bad_flag = bad_flag | flag_to_int(_column_or_null(types, name), _dtype(types, name)).isNull()
     bad_int = F.lit(False)
     for name in INTEGER_COLUMNS:
-        bad_int = bad_int | _is_bad_integer(replays, name)
+        bad_int = bad_int | _is_bad_integer(types, name)
     bad_token = F.lit(False)
     for name in CARD_LIST_COLUMNS:
-        if not isinstance(_dtype(replays, name), ArrayType):
-            bad_token = bad_token | _bad_list(_column_or_null(replays, name))
-    game1 = _as_int(replays, "game_number") == 1
+        if not isinstance(_dtype(types, name), ArrayType):
+            bad_token = bad_token | _bad_list(_column_or_null(types, name))
+    game1 = _as_int(types, "game_number") == 1
     return replays.groupBy("source_file").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.coalesce(game1, F.lit(False))).alias("game1_rows"),
@@ -182,15 +184,16 @@ def _keep_columns(keep: Sequence[str | tuple[str, str]]) -> list[Column]:
 
 def typed_replays(replays: DataFrame, keep: Sequence[str | tuple[str, str]] = ()) -> DataFrame:
     """Project raw replay rows to the validated schema (flags as 0/1, lists as id arrays)."""
-    cols = [F.col("source_file"), _column_or_null(replays, "draft_id").cast("string").alias("draft_id")]
+    types = column_types(replays)
+    cols = [F.col("source_file"), _column_or_null(types, "draft_id").cast("string").alias("draft_id")]
     for name in ["match_number", "game_number"]:
-        cols.append(_as_int(replays, name).alias(name))
-    cols.append(flag_to_int(_column_or_null(replays, "on_play"), _dtype(replays, "on_play")).alias("on_play"))
+        cols.append(_as_int(types, name).alias(name))
+    cols.append(flag_to_int(_column_or_null(types, "on_play"), _dtype(types, "on_play")).alias("on_play"))
     for name in COUNT_COLUMNS:
-        cols.append(_as_int(replays, name).alias(name))
-    cols.append(flag_to_int(_column_or_null(replays, "won"), _dtype(replays, "won")).alias("won"))
+        cols.append(_as_int(types, name).alias(name))
+    cols.append(flag_to_int(_column_or_null(types, "won"), _dtype(types, "won")).alias("won"))
     for name in CARD_LIST_COLUMNS:
-        cols.append(_card_list(replays, name).alias(name))
+        cols.append(_card_list(types, name).alias(name))
     cols += _keep_columns(keep)
     return replays.select(*cols)
 
@@ -199,7 +202,6 @@ def ingest_replays(
     replays: DataFrame,
     replay_files: DataFrame,
     keep: Sequence[str | tuple[str, str]] = (),
-    broadcast_file_limit: int = BROADCAST_FILE_LIMIT,
 ) -> IngestResult:
     """Validate replay uploads and return the typed accepted rows with the manifest.
 
@@ -209,9 +211,6 @@ def ingest_replays(
     """
     manifest = replay_manifest(replays, replay_files)
     accepted_files = manifest.where("accepted").select("source_file")
-    n_files = replay_files.count()
-    if n_files <= broadcast_file_limit:
-        accepted_files = F.broadcast(accepted_files)
     rows = replays.join(accepted_files, "source_file", "left_semi")
     accepted = typed_replays(rows, keep)
     return IngestResult(accepted=accepted, manifest=manifest)
