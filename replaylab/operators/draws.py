@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from replaylab.functions.bins import FLOOD_BINS, bin_lower, bin_upper
-from replaylab.operators.features import seen_by_turn, with_flood
+from replaylab.operators.features import with_flood, with_seen_by_turn
 from replaylab.operators.lookups import CardSets
 
 LANDS_SEEN_TURNS = (3, 4, 5)
@@ -38,12 +38,12 @@ def draw_cells(games: DataFrame, sets: CardSets, turns: Sequence[int] = STUDY_TU
     are null outside the cohort.
     """
     in_cohort = F.col("two_land_keep")
-    rows = games.select(
+    rows = with_seen_by_turn(games, sets, turns).select(
         "on_play", "won",
         in_cohort.alias("in_cohort"),
         F.when(in_cohort, F.col("turn_hit_land")).alias("turn_hit_land"),
         F.when(in_cohort, F.col("on_curve")).alias("on_curve"),
-        F.inline(seen_by_turn(sets, turns)),
+        F.inline("seen"),
     )
     return with_flood(rows).groupBy(*CELL_KEYS).agg(
         F.count(F.lit(1)).alias("games"),

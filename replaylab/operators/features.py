@@ -117,26 +117,36 @@ CARDS_SEEN_COLUMNS = [
 ]
 
 
-def seen_by_turn(sets: CardSets, turns: Sequence[int] = tuple(range(1, 9))) -> Column:
-    """Array of ``(turn, lands_seen, spells_seen)`` structs for the requested turns.
+def with_seen_by_turn(games: DataFrame, sets: CardSets, turns: Sequence[int] = tuple(range(1, 9)),
+                      name: str = "seen") -> DataFrame:
+    """Add ``name``: an array of ``(turn, lands_seen, spells_seen)`` structs for ``turns``.
 
     Running totals start from the kept hand (``kept_lands`` lands and
     ``7 - kept_lands`` spells) and add each turn's draws; a null draw list
-    adds nothing, so a finished game carries its totals to turn 8. The
-    running sums are plain column arithmetic: no window and no shuffle.
+    adds nothing, so a finished game carries its totals to turn 8. The kept
+    hand and each turn's draws are classified once, into ``_kept`` and the
+    per-turn array ``_draws``; each turn's totals are then a sum over a
+    prefix of that array. No window and no shuffle.
     """
-    kept = count_members(kept_hand(F.col("num_mulligans")), sets.land_ids)
-    lands = [kept]
-    spells = [F.lit(7) - kept]
-    for name in DRAW_COLUMNS:
-        drawn_lands = count_members(name, sets.land_ids)
-        lands.append(lands[-1] + drawn_lands)
-        spells.append(spells[-1] + (token_count(name) - drawn_lands))
-    return F.array(*[
-        F.struct(F.lit(t).alias("turn"), lands[t].cast("int").alias("lands_seen"),
-                 spells[t].cast("int").alias("spells_seen"))
-        for t in turns
-    ])
+    last = max(turns)
+    counted = games.withColumns({
+        "_kept": count_members(kept_hand(F.col("num_mulligans")), sets.land_ids),
+        "_draws": F.array(*[
+            F.struct(count_members(col, sets.land_ids).alias("lands"), token_count(col).alias("cards"))
+            for col in DRAW_COLUMNS[:last]
+        ]),
+    })
+
+    def totals(t: Column) -> Column:
+        prefix = F.slice("_draws", 1, t)
+        lands = F.col("_kept") + F.aggregate(prefix, F.lit(0), lambda acc, d: acc + d["lands"])
+        spells = (F.lit(7) - F.col("_kept")) + F.aggregate(
+            prefix, F.lit(0), lambda acc, d: acc + (d["cards"] - d["lands"]))
+        return F.struct(t.alias("turn"), lands.cast("int").alias("lands_seen"),
+                        spells.cast("int").alias("spells_seen"))
+
+    seen = F.transform(F.array(*[F.lit(t) for t in turns]), totals)
+    return counted.withColumn(name, seen).drop("_kept", "_draws")
 
 
 def with_flood(rows: DataFrame) -> DataFrame:
@@ -155,10 +165,8 @@ def cards_seen_by_turn(accepted: DataFrame, sets: CardSets, turns: Sequence[int]
     The rows for the requested turns are generated with ``inline`` from one
     projected array, so the plan stays a single narrow stage.
     """
-    rows = first_games(accepted).select(
-        "source_file", "draft_id", "match_number", "on_play", "won", *keep,
-        F.inline(seen_by_turn(sets, turns)),
-    )
+    games = with_seen_by_turn(first_games(accepted), sets, turns)
+    rows = games.select("source_file", "draft_id", "match_number", "on_play", "won", *keep, F.inline("seen"))
     return with_flood(rows).select(
         "source_file", "draft_id", "match_number", "on_play", "won",
         F.col("turn").cast("int").alias("turn"), "lands_seen", "spells_seen", "flood", "flood_bin", *keep,

@@ -11,9 +11,13 @@ from replaylab.operators.decisions import decision_counts
 from replaylab.operators.features import first_games, game_features
 from replaylab.operators.lookups import CardSets, card_sets
 from replaylab.sources.replays import IngestResult, games_ingest, ingest_replays, keep_names
-from replaylab.sources.tables import Tables
+from replaylab.sources.tables import Tables, spread_small_scan
 
 
+# Columns whose hash spreads the rows of a table read by too few tasks.
+SPREAD_COLUMNS = ("source_file", "draft_id", "match_number", "game_number", "candidate_hand_1",
+                  "user_turn_1_cards_drawn")
+
 # Extra column carrying the first hand as written in the upload.
 HAND1_TEXT = ("hand1_text", "candidate_hand_1")
 
@@ -36,7 +40,8 @@ class ReplayInputs:
 
     @cached_property
     def ingest(self) -> IngestResult:
-        return ingest_replays(self.tables.replays, self.tables.replay_files, keep=self.keep)
+        replays = spread_small_scan(self.tables.replays, SPREAD_COLUMNS)
+        return ingest_replays(replays, self.tables.replay_files, keep=self.keep)
 
     @property
     def accepted(self) -> DataFrame:
