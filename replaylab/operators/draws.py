@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from replaylab.functions.bins import FLOOD_BINS, bin_lower, bin_upper
@@ -51,24 +51,34 @@ def draw_cells(games: DataFrame, sets: CardSets, turns: Sequence[int] = STUDY_TU
     )
 
 
-def _rollup(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return cells.groupBy(*keys).agg(F.sum("games").alias("games"), F.sum("wins").alias("wins"))
-
-
 def _scaled(cells: DataFrame, base_turn: int, keys: Sequence[str], where: str) -> DataFrame:
     """Games and scaled win rate per key of the cells matching ``where``.
 
-    ``k`` is taken over all games: the cells of ``base_turn`` (one row per
-    game), aggregated to one row and broadcast.
+    ``k`` is taken over all games: the cells of ``base_turn`` hold one row per
+    game. It is a window total over the cells, which are pre-aggregated and
+    bounded (a few thousand rows whatever the data volume), so the single
+    window partition is small, and the report needs one pass over one copy of
+    the cells plan instead of a self-join. ``where`` is applied inside the
+    sums rather than as a filter: a filter on the generated ``turn`` column
+    sends the optimizer's constraint inference through the wide per-game
+    projection, which costs minutes of planning.
     """
-    totals = cells.where(F.col("turn") == base_turn).agg(
-        F.try_divide(F.lit(0.5), F.try_divide(F.sum("wins").cast("double"), F.sum("games").cast("double")))
-        .alias("_k"))
-    return _rollup(cells.where(where), keys).crossJoin(F.broadcast(totals)).select(
-        *keys,
-        F.col("games").cast("bigint").alias("games"),
-        (F.try_divide(F.col("wins").cast("double"), F.col("games").cast("double")) * F.col("_k")).alias("winrate"),
+    everything = Window.partitionBy()
+    base = F.col("turn") == base_turn
+    mean_wr = F.try_divide(
+        F.sum(F.when(base, F.col("wins"))).over(everything).cast("double"),
+        F.sum(F.when(base, F.col("games"))).over(everything).cast("double"),
+    )
+    keep = F.expr(where)
+    games = F.sum(F.when(keep, F.col("games")))
+    wins = F.sum(F.when(keep, F.col("wins")))
+    rolled = cells.withColumn("_k", F.try_divide(F.lit(0.5), mean_wr)).groupBy(*keys).agg(
+        games.cast("bigint").alias("games"),
+        (F.try_divide(wins.cast("double"), games.cast("double")) * F.first("_k")).alias("winrate"),
     )
+    # Every cell holds at least one game, so a group has null games exactly
+    # when none of its cells matches ``where``.
+    return rolled.where(F.col("games").isNotNull())
 
 
 def win_rate_by_lands_seen(cells: DataFrame, turns: Sequence[int] = LANDS_SEEN_TURNS) -> DataFrame:
@@ -81,20 +91,25 @@ def win_rate_by_flood(cells: DataFrame, turns: Sequence[int] = FLOOD_TURNS, bins
     """Every first game: scaled win rate by turn, seat and flood bin, on a full grid.
 
     Each observed (turn, seat) gets all ``bins`` bins; an empty bin has 0
-    games and a null win rate.
+    games and a null win rate. The grid is filled per (turn, seat) from that
+    group's observed bins (at most ``bins`` entries), so no second pass over
+    the cells is needed.
     """
     turn_list = ", ".join(str(t) for t in turns)
     rates = _scaled(cells, min(turns), ["turn", "on_play", "flood_bin"], f"turn IN ({turn_list})")
-    grid = cells.where(f"turn IN ({turn_list})").select("turn", "on_play").distinct().select(
-        "turn", "on_play", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("flood_bin"))
-    return grid.join(rates, ["turn", "on_play", "flood_bin"], "left").select(
+    observed = rates.groupBy("turn", "on_play").agg(
+        F.map_from_entries(F.collect_list(F.struct("flood_bin", F.struct("games", "winrate")))).alias("_bins"))
+    grid = observed.select(
+        "turn", "on_play", "_bins", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("flood_bin"))
+    cell = F.element_at(F.col("_bins"), F.col("flood_bin"))
+    return grid.select(
         F.col("turn").cast("int").alias("turn"),
         F.col("on_play").cast("int").alias("on_play"),
         F.col("flood_bin").cast("int").alias("flood_bin"),
         bin_lower(F.col("flood_bin"), bins).alias("bin_lo"),
         bin_upper(F.col("flood_bin"), bins).alias("bin_hi"),
-        F.coalesce("games", F.lit(0)).cast("bigint").alias("games"),
-        "winrate",
+        F.coalesce(cell["games"], F.lit(0)).cast("bigint").alias("games"),
+        cell["winrate"].alias("winrate"),
     )
 
 

@@ -11,6 +11,9 @@ third of the left side would make one task read a third of the data.
 2. Rows of other keys take a plain shuffle join.
 3. Rows of hot keys are spread over ``salts`` tasks by a salt on the left
    side, and the right side's rows of those keys are copied once per salt.
+   The salt is a hash of the whole left row, so a task recomputed after a
+   lost executor gives every row the same salt again (a row counter would
+   not, once the input order changes).
 
 The result is the same multiset of rows as ``left.join(right, keys)``.
 """
@@ -55,7 +58,7 @@ def skew_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], salts
     cold = left.join(hot_df, keys, "left_anti").join(right.join(hot_df, keys, "left_anti"), keys, "inner")
 
     salted_left = left.join(hot_df, keys, "left_semi").withColumn(
-        "_salt", F.pmod(F.monotonically_increasing_id(), F.lit(salts)))
+        "_salt", F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]), F.lit(salts)))
     copied_right = right.join(hot_df, keys, "left_semi").withColumn(
         "_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     hot_part = salted_left.join(copied_right, [*keys, "_salt"], "inner").drop("_salt")

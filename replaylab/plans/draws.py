@@ -17,7 +17,7 @@ from replaylab.operators import draws as W
 from replaylab.operators.features import cards_seen_by_turn, third_land_features, third_land_turn
 from replaylab.plans.context import ReplayInputs
 from replaylab.plans.mulligans import promotion_audit
-from replaylab.sources.sinks import new_run_dir, write_reports
+from replaylab.sources.sinks import cut_lineage, new_run_dir, write_reports
 
 
 def study_cells(inputs: ReplayInputs, promote: bool, turns: Sequence[int] = W.STUDY_TURNS) -> DataFrame:
@@ -25,6 +25,18 @@ def study_cells(inputs: ReplayInputs, promote: bool, turns: Sequence[int] = W.ST
     return W.draw_cells(games, inputs.sets, turns)
 
 
+def written_cells(inputs: ReplayInputs, promote: bool, turns: Sequence[int]) -> DataFrame:
+    """The study's cells, written to the shared folder and read back.
+
+    The cells are small, and the reports on them plan in a fraction of a
+    second from the written copy; planned on top of the per-game stage, the
+    optimizer's constraint inference over the wide per-game projection takes
+    minutes. The written copy also means a lost executor recomputes a report
+    from the cells, not from the uploads.
+    """
+    return cut_lineage(inputs.spark, study_cells(inputs, promote, turns), "draw_cells")
+
+
 def run_cards_seen_by_turn(spark: SparkSession, root: str) -> DataFrame:
     inputs = ReplayInputs(spark, root)
     return cards_seen_by_turn(inputs.accepted, inputs.sets)
@@ -36,22 +48,22 @@ def run_third_land_turn(spark: SparkSession, root: str, promote: bool = True) ->
 
 
 def run_win_rate_by_third_land_turn(spark: SparkSession, root: str, promote: bool = True) -> DataFrame:
-    cells = study_cells(ReplayInputs(spark, root), promote, turns=(3,))
+    cells = written_cells(ReplayInputs(spark, root), promote, turns=(3,))
     return W.win_rate_by_third_land_turn(cells, base_turn=3)
 
 
 def run_win_rate_by_on_curve(spark: SparkSession, root: str, promote: bool = True) -> DataFrame:
-    cells = study_cells(ReplayInputs(spark, root), promote, turns=(3,))
+    cells = written_cells(ReplayInputs(spark, root), promote, turns=(3,))
     return W.win_rate_by_on_curve(cells, base_turn=3)
 
 
 def run_win_rate_by_lands_seen(spark: SparkSession, root: str) -> DataFrame:
-    cells = study_cells(ReplayInputs(spark, root), promote=False, turns=W.LANDS_SEEN_TURNS)
+    cells = written_cells(ReplayInputs(spark, root), promote=False, turns=W.LANDS_SEEN_TURNS)
     return W.win_rate_by_lands_seen(cells)
 
 
 def run_win_rate_by_flood(spark: SparkSession, root: str) -> DataFrame:
-    cells = study_cells(ReplayInputs(spark, root), promote=False, turns=W.FLOOD_TURNS)
+    cells = written_cells(ReplayInputs(spark, root), promote=False, turns=W.FLOOD_TURNS)
     return W.win_rate_by_flood(cells)
 
 
