@@ -124,29 +124,36 @@ def with_seen_by_turn(games: DataFrame, sets: CardSets, turns: Sequence[int] = t
     Running totals start from the kept hand (``kept_lands`` lands and
     ``7 - kept_lands`` spells) and add each turn's draws; a null draw list
     adds nothing, so a finished game carries its totals to turn 8. The kept
-    hand and each turn's draws are classified once, into ``_kept`` and the
-    per-turn array ``_draws``; each turn's totals are then a sum over a
-    prefix of that array. No window and no shuffle.
+    hand and each turn's draws are classified once, into plain integer
+    columns, and each turn's totals are sums of those columns. No window and
+    no shuffle.
+
+    The array holds only cheap arithmetic on purpose: a generator such as
+    ``inline`` reads its input array once per element and field, so an
+    array built from the card lookups themselves would repeat them many
+    times per row.
     """
     last = max(turns)
+    kept = "_kept"
+    lands = [f"_lands{t}" for t in range(1, last + 1)]
+    cards = [f"_cards{t}" for t in range(1, last + 1)]
     counted = games.withColumns({
-        "_kept": count_members(kept_hand(F.col("num_mulligans")), sets.land_ids),
-        "_draws": F.array(*[
-            F.struct(count_members(col, sets.land_ids).alias("lands"), token_count(col).alias("cards"))
-            for col in DRAW_COLUMNS[:last]
-        ]),
+        kept: count_members(kept_hand(F.col("num_mulligans")), sets.land_ids),
+        **{lands[t]: count_members(DRAW_COLUMNS[t], sets.land_ids) for t in range(last)},
+        **{cards[t]: token_count(DRAW_COLUMNS[t]) for t in range(last)},
     })
 
-    def totals(t: Column) -> Column:
-        prefix = F.slice("_draws", 1, t)
-        lands = F.col("_kept") + F.aggregate(prefix, F.lit(0), lambda acc, d: acc + d["lands"])
-        spells = (F.lit(7) - F.col("_kept")) + F.aggregate(
-            prefix, F.lit(0), lambda acc, d: acc + (d["cards"] - d["lands"]))
-        return F.struct(t.alias("turn"), lands.cast("int").alias("lands_seen"),
-                        spells.cast("int").alias("spells_seen"))
-
-    seen = F.transform(F.array(*[F.lit(t) for t in turns]), totals)
-    return counted.withColumn(name, seen).drop("_kept", "_draws")
+    def totals(t: int) -> Column:
+        drawn_lands = sum((F.col(c) for c in lands[:t]), F.lit(0))
+        drawn_cards = sum((F.col(c) for c in cards[:t]), F.lit(0))
+        return F.struct(
+            F.lit(t).alias("turn"),
+            (F.col(kept) + drawn_lands).cast("int").alias("lands_seen"),
+            (F.lit(7) - F.col(kept) + drawn_cards - drawn_lands).cast("int").alias("spells_seen"),
+        )
+
+    seen = F.array(*[totals(t) for t in turns])
+    return counted.withColumn(name, seen).drop(kept, *lands, *cards)
 
 
 def with_flood(rows: DataFrame) -> DataFrame:
