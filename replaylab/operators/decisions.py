@@ -34,6 +34,39 @@ def decision_counts(features: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def file_decision_counts(features: DataFrame) -> DataFrame:
+    """Games and wins per upload, count keys and whether the first hand was promoted.
+
+    One pass over the per-game features feeds both the study's count table
+    (``roll_up_files``) and the per-file promotion audit. Its size grows with
+    the number of uploads, not of games: at most 2 x 8 x 2 x 2 x 2 x 2 rows
+    per upload.
+    """
+    return features.groupBy("source_file", *COUNT_KEYS, "promoted").agg(
+        F.count(F.lit(1)).alias("games"),
+        F.sum("won").cast("bigint").alias("wins"),
+    )
+
+
+def roll_up_files(file_counts: DataFrame) -> DataFrame:
+    """The decision count table from ``file_decision_counts``."""
+    return file_counts.groupBy(*COUNT_KEYS).agg(
+        F.sum("games").cast("bigint").alias("games"),
+        F.sum("wins").cast("bigint").alias("wins"),
+    )
+
+
+def promotion_audit(file_counts: DataFrame) -> DataFrame:
+    """Per upload: first hands the land-finder rule promoted, and their share of its first games."""
+    return file_counts.groupBy("source_file").agg(
+        F.sum("games").cast("bigint").alias("rows"),
+        _sum_if_zero(F.col("promoted"), "games").alias("changed"),
+    ).select(
+        "source_file", "rows", "changed",
+        (F.lit(100.0) * F.col("changed") / F.col("rows")).alias("percent_changed"),
+    )
+
+
 def _rate(num: Column, den: Column) -> Column:
     return F.try_divide(num.cast("double"), den.cast("double"))
 

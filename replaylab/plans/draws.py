@@ -14,9 +14,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from replaylab.operators import draws as W
+from replaylab.operators.decisions import file_decision_counts, promotion_audit
 from replaylab.operators.features import cards_seen_by_turn, third_land_features, third_land_turn
 from replaylab.plans.context import ReplayInputs
-from replaylab.plans.mulligans import promotion_audit
 from replaylab.sources.sinks import cut_lineage, new_run_dir, write_reports
 
 
@@ -97,7 +97,7 @@ def run_missed_land_analysis(spark: SparkSession, root: str, out_dir: str | None
     out_dir = out_dir or new_run_dir(spark, "missed_land_analysis")
     inputs = ReplayInputs(spark, root)
     write_reports(spark, {"replay_file_manifest": inputs.ingest.manifest,
-                          "promotion_audit": promotion_audit(inputs.features),
+                          "promotion_audit": promotion_audit(file_decision_counts(inputs.features)),
                           "draw_cells": study_cells(inputs, promote=True, turns=(3,))}, out_dir)
     cells = spark.read.parquet(f"{out_dir}/draw_cells")
     write_reports(spark, {

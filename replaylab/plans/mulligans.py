@@ -16,7 +16,7 @@ from replaylab.operators import decisions as D
 from replaylab.operators import fits
 from replaylab.operators.features import hand_land_counts
 from replaylab.plans.context import HAND1_TEXT, ReplayInputs
-from replaylab.sources.sinks import new_run_dir, write_reports
+from replaylab.sources.sinks import cut_lineage, new_run_dir, write_reports
 
 
 def run_overall_win_rate(spark: SparkSession, root: str) -> DataFrame:
@@ -88,17 +88,6 @@ def run_hand_land_counts(spark: SparkSession, root: str) -> DataFrame:
     return hand_land_counts(inputs.accepted, inputs.sets)
 
 
-def promotion_audit(features: DataFrame) -> DataFrame:
-    """Per file: first hands the land-finder rule promoted, and their share of the file's first games."""
-    return features.groupBy("source_file").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if("promoted").alias("changed"),
-    ).select(
-        "source_file", "rows", "changed",
-        (F.lit(100.0) * F.col("changed") / F.col("rows")).alias("percent_changed"),
-    )
-
-
 def zero_land_keeps(features: DataFrame) -> DataFrame:
     """Kept first hands with no lands, null hands included, with their file.
 
@@ -110,7 +99,7 @@ def zero_land_keeps(features: DataFrame) -> DataFrame:
 
 
 def run_promotion_audit(spark: SparkSession, root: str) -> DataFrame:
-    return promotion_audit(ReplayInputs(spark, root).features)
+    return D.promotion_audit(D.file_decision_counts(ReplayInputs(spark, root).features))
 
 
 def run_zero_land_keeps(spark: SparkSession, root: str) -> DataFrame:
@@ -153,12 +142,14 @@ def run_hand_quality_fit_by_expansion(spark: SparkSession, root: str) -> DataFra
     return fits.hand_quality_fit(ReplayInputs(spark, root, keep=by).counts(by), by)
 
 
-def mulligan_study(counts: DataFrame, features: DataFrame) -> dict[str, DataFrame]:
+def mulligan_study(file_counts: DataFrame, features: DataFrame) -> dict[str, DataFrame]:
     """All report tables of the keep-or-mulligan study.
 
-    Every table but the two per-row ones (promotion audit and zero-land list)
-    is a roll-up of ``counts``; ``features`` must carry ``hand1_text``.
+    Every table but the zero-land list is a roll-up of ``file_counts``
+    (``operators.decisions.file_decision_counts``); ``features`` must carry
+    ``hand1_text`` and is read only for the zero-land list.
     """
+    counts = D.roll_up_files(file_counts)
     fit = fits.hand_quality_fit(counts)
     return {
         "mulligan_stats": D.mulligan_stats(counts),
@@ -169,7 +160,7 @@ def mulligan_study(counts: DataFrame, features: DataFrame) -> dict[str, DataFram
         "mulligan_matchup": D.mulligan_matchup(counts),
         "opponent_mulligan_response": D.opponent_mulligan_response(counts),
         "player_mulligan_response": D.player_mulligan_response(counts),
-        "promotion_audit": promotion_audit(features),
+        "promotion_audit": D.promotion_audit(file_counts),
         "zero_land_keeps": zero_land_keeps(features),
     }
 
@@ -187,22 +178,24 @@ def mulligan_analysis(counts: DataFrame) -> DataFrame:
 def run_mulligan_analysis(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """The whole keep-or-mulligan study.
 
-    Writes the manifest, the validated replay table and every report table to
-    ``out_dir`` (a fresh folder under the shared folder by default), then
-    returns the combined per-cell table read from the written count table.
+    Writes the upload manifest, the per-upload count table and every report
+    table to ``out_dir`` (a fresh folder under the shared folder by default),
+    then returns the combined per-cell table. The uploads are read once for
+    the manifest, once for the count table and once for the zero-land list;
+    every other table is a roll-up of the written count table.
     """
     out_dir = out_dir or new_run_dir(spark, "mulligan_analysis")
     inputs = ReplayInputs(spark, root, keep=(HAND1_TEXT,))
-    write_reports(spark, {"replay_file_manifest": inputs.ingest.manifest}, out_dir)
-    counts_path = f"{out_dir}/decision_counts"
-    inputs.counts().write.parquet(counts_path)
-    counts = spark.read.parquet(counts_path)
-    write_reports(spark, mulligan_study(counts, inputs.features), out_dir)
-    return mulligan_analysis(counts)
+    write_reports(spark, {"replay_file_manifest": inputs.ingest.manifest,
+                          "file_decision_counts": D.file_decision_counts(inputs.features)}, out_dir)
+    file_counts = spark.read.parquet(f"{out_dir}/file_decision_counts")
+    write_reports(spark, mulligan_study(file_counts, inputs.features), out_dir)
+    return mulligan_analysis(D.roll_up_files(file_counts))
 
 
 def run_report_export(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Write the study's report tables to ``out_dir`` and list each with its row count."""
     out_dir = out_dir or new_run_dir(spark, "report_export")
     inputs = ReplayInputs(spark, root, keep=(HAND1_TEXT,))
-    return write_reports(spark, mulligan_study(inputs.counts(), inputs.features), out_dir, replace=True)
+    file_counts = cut_lineage(spark, D.file_decision_counts(inputs.features), "file_decision_counts")
+    return write_reports(spark, mulligan_study(file_counts, inputs.features), out_dir, replace=True)
