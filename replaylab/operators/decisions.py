@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from replaylab.functions.flags import seat_label
@@ -261,3 +261,31 @@ def seat_totals(counts: DataFrame) -> DataFrame:
         _scaled_winrate(kept_2_5).alias("kept_winrate"),
         _rate(_sum_if_zero(F.col("player_mulligan"), "games"), F.sum("games")).alias("mulligan_rate"),
     )
+
+
+def scaled_games(features: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
+    """Games and scaled win rate per ``keys`` over every first game.
+
+    ``k`` is the global factor over all rows; it is a window total over the
+    grouped cells, which are few (a handful per key value), so the single
+    window partition stays small.
+    """
+    cells = features.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("games"),
+        F.sum("won").cast("bigint").alias("wins"),
+    )
+    everything = Window.partitionBy()
+    mean_wr = _rate(F.sum("wins").over(everything), F.sum("games").over(everything))
+    return cells.withColumn("winrate", _rate(F.col("wins"), F.col("games")) * F.try_divide(F.lit(0.5), mean_wr)) \
+        .drop("wins")
+
+
+def win_rate_by_mulligan_depth(features: DataFrame, cap: int = 3) -> DataFrame:
+    """Per seat and number of mulligans taken (``cap`` standing for ``cap`` or more), games and scaled win rate."""
+    depth = F.least(F.col("num_mulligans"), F.lit(cap)).cast("int").alias("mulligans")
+    return scaled_games(features, ["on_play", depth]).select("on_play", "mulligans", "games", "winrate")
+
+
+def win_rate_by_kept_lands(features: DataFrame) -> DataFrame:
+    """Per seat and land count of the hand actually kept (never promoted), games and scaled win rate."""
+    return scaled_games(features, ["on_play", "kept_lands"]).select("on_play", "kept_lands", "games", "winrate")

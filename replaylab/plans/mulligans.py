@@ -75,6 +75,16 @@ def run_player_mulligan_response(spark: SparkSession, root: str) -> DataFrame:
     return D.player_mulligan_response(ReplayInputs(spark, root).counts())
 
 
+def run_win_rate_by_mulligan_depth(spark: SparkSession, root: str) -> DataFrame:
+    """Per seat, what each further mulligan costs: scaled win rate after 0, 1, 2 and 3 or more."""
+    return D.win_rate_by_mulligan_depth(ReplayInputs(spark, root).features)
+
+
+def run_win_rate_by_kept_lands(spark: SparkSession, root: str) -> DataFrame:
+    """Per seat, scaled win rate by the land count of the hand finally kept, mulligans included."""
+    return D.win_rate_by_kept_lands(ReplayInputs(spark, root).features)
+
+
 def run_cohort_sizes(spark: SparkSession, root: str) -> DataFrame:
     return D.cohort_sizes(ReplayInputs(spark, root).counts())
 

@@ -157,3 +157,14 @@ JOIN (
 ) e ON e.expansion = f.expansion AND e.event_type = f.event_type
 GROUP BY f.expansion, f.event_type, f.on_play, f.lands
 """)
+
+WIN_RATE_BY_MULLIGAN_DEPTH_SQL = _q(f"""
+SELECT on_play, CAST(least(num_mulligans, 3) AS INTEGER) AS mulligans, count(*) AS games,
+       avg(won) * {K} AS winrate
+FROM features GROUP BY 1, 2
+""")
+
+WIN_RATE_BY_KEPT_LANDS_SQL = _q(f"""
+SELECT on_play, kept_lands, count(*) AS games, avg(won) * {K} AS winrate
+FROM features GROUP BY 1, 2
+""")

@@ -29,6 +29,8 @@ CASES = [
     (M.run_decision_table, S.DECISION_TABLE_SQL),
     (M.run_keep_and_mulligan_stats, S.KEEP_AND_MULLIGAN_STATS_SQL),
     (M.run_decision_table_by_expansion, S.DECISION_TABLE_BY_EXPANSION_SQL),
+    (M.run_win_rate_by_mulligan_depth, S.WIN_RATE_BY_MULLIGAN_DEPTH_SQL),
+    (M.run_win_rate_by_kept_lands, S.WIN_RATE_BY_KEPT_LANDS_SQL),
 ]
 
 
