@@ -11,6 +11,7 @@ from replaylab.operators.decisions import decision_counts
 from replaylab.operators.features import first_games, game_features
 from replaylab.operators.lookups import CardSets, card_sets
 from replaylab.sources.replays import IngestResult, games_ingest, ingest_replays, keep_names
+from replaylab.session import tune_session
 from replaylab.sources.tables import Tables, spread_small_scan
 
 
@@ -32,6 +33,7 @@ class ReplayInputs:
 
     def __init__(self, spark: SparkSession, root: str, keep: Sequence[str | tuple[str, str]] = (),
                  lands_override: bool = False):
+        tune_session(spark)
         self.spark = spark
         self.root = root
         self.tables = Tables(spark, root)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from replaylab.plans import draws as D
 from replaylab.plans import draws_sql as S
@@ -39,10 +40,9 @@ def test_job_matches_reference_sql(spark, folder, job, sql):
 
 def test_lands_plus_spells_is_seven_plus_draws(spark):
     rows = D.run_cards_seen_by_turn(spark, table_dir("sf0.01"))
-    from pyspark.sql import functions as F
     bad = rows.where((F.col("lands_seen") + F.col("spells_seen") < 7) | (F.col("flood") < 0) | (F.col("flood") > 1))
     assert bad.count() == 0
-    # Totals never shrink from one turn to the next.
+    # Every game (repeats included) has one row per turn.
     per_game = rows.groupBy("source_file", "draft_id", "match_number", "on_play", "won").agg(
         F.count("*").alias("n"))
     assert per_game.where("n % 8 <> 0").count() == 0
