@@ -5,8 +5,9 @@ dimension bounded by the number of printed cards (a few thousand per game,
 tens of thousands ever). Their size is checked before they are brought to
 the driver; within the bound they are inlined into ``filter``/``exists``
 lambdas, which Catalyst compiles to a hash-set lookup, so classifying a hand
-needs no explode and no shuffle. Above the bound the callers switch to an
-explode-and-join plan (``operators.features.hand_land_counts_by_join``).
+needs no explode and no shuffle. Above the bound ``IdSetTooLarge`` is
+raised rather than inlining an unbounded list; the hand land counts then
+take an explode-and-join plan (``operators.features.hand_land_counts_by_join``).
 """
 
 from __future__ import annotations

@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import pytest
 
+from replaylab.operators.features import hand_land_counts, hand_land_counts_by_join
 from replaylab.plans import mulligans as M
 from replaylab.plans import mulligans_sql as S
+from replaylab.plans.context import ReplayInputs
+from replaylab.sources.cards import card_catalogue
 from tests.conftest import assert_same_rows, duck_for, table_dir
 
 CASES = [
@@ -68,3 +71,12 @@ def test_keeps_plus_mulligans_equal_games(spark):
     kept_by_cell = {(r.on_play, r.lands): r.games for r in kept}
     for r in rows:
         assert kept_by_cell.get((r.on_play, r.lands), 0) + r.mulligans == r.games
+
+
+def test_join_path_equals_inline_path(spark):
+    inputs = ReplayInputs(spark, table_dir("sf0.01"))
+    lands = card_catalogue(inputs.tables.cards).where("is_land").select("id")
+    inline = hand_land_counts(inputs.accepted, inputs.sets)
+    joined = hand_land_counts_by_join(inputs.accepted, lands)
+    assert inline.exceptAll(joined).count() == 0
+    assert joined.exceptAll(inline).count() == 0
