@@ -38,9 +38,9 @@ def test_quantile_is_null_outside_the_open_interval(spark):
     assert [r[0] for r in df.select(norm_ppf(F.col("p"))).collect()] == [None, None, None, None]
 
 
-# Fits printed by the original analysis on two datasets (inputs and outputs
-# rounded to six places): cutoff, kept win rate, mulligan rate, mean, stddev.
-LOGGED_FITS = [
+# Worked fits from two large draft datasets (inputs and outputs rounded to
+# six places): cutoff, kept win rate, mulligan rate, mean, stddev.
+WORKED_FITS = [
     (0.388944, 0.500108, 0.139966, 0.478630, 0.083006),
     (0.414710, 0.571974, 0.055030, 0.561179, 0.091662),
     (0.388944, 0.360740, 0.755303, 0.421846, -0.047596),
@@ -56,8 +56,8 @@ def _fit_rows(spark, rows):
     return with_z.select(mean.alias("mean"), stddev.alias("stddev")).collect()
 
 
-def test_logged_fits_are_reproduced(spark):
-    for row, (mean, stddev) in zip(LOGGED_FITS, _fit_rows(spark, LOGGED_FITS)):
+def test_worked_fits_are_reproduced(spark):
+    for row, (mean, stddev) in zip(WORKED_FITS, _fit_rows(spark, WORKED_FITS)):
         assert mean == pytest.approx(row[3], abs=5e-5)
         assert stddev == pytest.approx(row[4], abs=5e-5)
 
