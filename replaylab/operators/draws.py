@@ -121,3 +121,47 @@ def win_rate_by_third_land_turn(cells: DataFrame, base_turn: int) -> DataFrame:
 def win_rate_by_on_curve(cells: DataFrame, base_turn: int) -> DataFrame:
     """Two-land keeps: scaled win rate by seat and whether three lands were down on turn 3."""
     return _scaled(cells, base_turn, ["on_play", "on_curve"], f"in_cohort AND turn = {base_turn}")
+
+
+def flood_summary(rows: DataFrame, base_turn: int) -> DataFrame:
+    """Per turn and seat: games, mean flood share, and the flooded and land-light games.
+
+    ``rows`` are ``features.cards_seen_by_turn`` rows of the wanted turns,
+    every first game once per turn. A game is *flooded* when more than half
+    of the cards seen are lands and *land-light* when fewer than a quarter
+    are; both tests are exact integer comparisons. Win rates are scaled by
+    the global ``k`` (all games of ``base_turn``), a window total over the
+    few grouped rows. One partial-then-final aggregation; no join.
+    """
+    total = F.col("lands_seen") + F.col("spells_seen")
+    flooded = F.lit(2) * F.col("lands_seen") > total
+    light = F.lit(4) * F.col("lands_seen") < total
+    cells = rows.groupBy("turn", "on_play").agg(
+        F.count(F.lit(1)).alias("games"),
+        F.sum("won").cast("bigint").alias("wins"),
+        F.avg("flood").alias("mean_flood"),
+        F.count_if(flooded).alias("flooded_games"),
+        F.sum(F.when(flooded, F.col("won"))).alias("flooded_wins"),
+        F.count_if(light).alias("light_games"),
+        F.sum(F.when(light, F.col("won"))).alias("light_wins"),
+    )
+    everything = Window.partitionBy()
+    base = F.col("turn") == base_turn
+    mean_wr = F.try_divide(F.sum(F.when(base, F.col("wins"))).over(everything).cast("double"),
+                           F.sum(F.when(base, F.col("games"))).over(everything).cast("double"))
+    k = F.try_divide(F.lit(0.5), mean_wr)
+
+    def scaled(wins: str, games: str):
+        return F.try_divide(F.col(wins).cast("double"), F.col(games).cast("double")) * k
+
+    return cells.select(
+        F.col("turn").cast("int").alias("turn"),
+        F.col("on_play").cast("int").alias("on_play"),
+        F.col("games").cast("bigint").alias("games"),
+        "mean_flood",
+        scaled("wins", "games").alias("winrate"),
+        F.col("flooded_games").cast("bigint").alias("flooded_games"),
+        scaled("flooded_wins", "flooded_games").alias("flooded_winrate"),
+        F.col("light_games").cast("bigint").alias("light_games"),
+        scaled("light_wins", "light_games").alias("light_winrate"),
+    )

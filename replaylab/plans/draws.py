@@ -67,6 +67,13 @@ def run_win_rate_by_flood(spark: SparkSession, root: str) -> DataFrame:
     return W.win_rate_by_flood(cells)
 
 
+def run_flood_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per turn (4, 6, 8) and seat: mean flood share and how flooded and land-light games fare."""
+    inputs = ReplayInputs(spark, root)
+    rows = cards_seen_by_turn(inputs.accepted, inputs.sets, turns=W.FLOOD_TURNS)
+    return W.flood_summary(rows, base_turn=min(W.FLOOD_TURNS))
+
+
 def run_draws_and_flood_analysis(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """The whole draws study, without land-finder promotion.
 

@@ -77,3 +77,14 @@ GROUP BY g.turn, g.on_play, g.b
 
 DRAWS_AND_FLOOD_ANALYSIS_SQL = WIN_RATE_BY_FLOOD_SQL
 MISSED_LAND_ANALYSIS_SQL = WIN_RATE_BY_THIRD_LAND_TURN_SQL
+
+FLOOD_SUMMARY_SQL = with_ctes(*FEATURE_PARTS, DRAW_CTES, body=f"""
+SELECT CAST(turn AS INTEGER) AS turn, on_play, count(*) AS games, avg(flood) AS mean_flood,
+       avg(won) * {K} AS winrate,
+       count(*) FILTER (WHERE 2 * lands_seen > lands_seen + spells_seen) AS flooded_games,
+       avg(won) FILTER (WHERE 2 * lands_seen > lands_seen + spells_seen) * {K} AS flooded_winrate,
+       count(*) FILTER (WHERE 4 * lands_seen < lands_seen + spells_seen) AS light_games,
+       avg(won) FILTER (WHERE 4 * lands_seen < lands_seen + spells_seen) * {K} AS light_winrate
+FROM seen_binned WHERE turn IN (4, 6, 8)
+GROUP BY 1, 2
+""")
