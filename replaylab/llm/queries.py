@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from replaylab.llm import bpe_tree, decontaminate, near_vectors, token_counts, token_files
+from replaylab.llm import (
+    bpe_tree, decontaminate, languages, licenses, near_vectors, page_text, token_counts, token_files, url_rules)
 from replaylab.llm.shipping import ship_library
 from replaylab.sources.sinks import new_run_dir
 from replaylab.sources.tables import table_path
@@ -29,6 +30,38 @@ def near_vector_links(spark: SparkSession, folder: str) -> DataFrame:
     return near_vectors.link_vectors(read_table(spark, folder, "embeddings"))
 
 
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per page, the text of its article."""
+    found = page_text.extract_text(read_table(spark, folder, "pages"))
+    return found.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
+
+
+# Allow and block rules for hosts (with their subdomains) and the start of paths.
+SITE_RULES = [
+    url_rules.Rule("allow", "org/"), url_rules.Rule("block", "example.org/es/"), url_rules.Rule("block", "example.org/en/1"),
+    url_rules.Rule("allow", "com/fr/"), url_rules.Rule("block", "com/de/")]
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per page, whether its URL is allowed or blocked, and by which rule."""
+    judged = url_rules.judge_urls(read_table(spark, folder, "pages").select("page_id", "url"), SITE_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "pattern")
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, its predicted language; a quarter of the documents is never learned from."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    docs = read_table(spark, folder, "documents").select("doc_id", "text", "lang")
+    model = languages.learn_languages(docs.where(~held_out))
+    predicted = languages.predict_languages(docs.select("doc_id", "text"), model)
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "ambiguous")
+
+
+def license_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, the licenses that it names."""
+    return licenses.license_summary(spark.read.parquet(table_path(folder, "documents")))
+
+
 def token_file_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Write all documents as a token table, read it back, and list each document's place and checksum."""
     path = new_run_dir(spark, "tokens")
