@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from replaylab.llm import (
-    bpe_tree, decontaminate, languages, licenses, near_vectors, page_text, token_counts, token_files, url_rules)
+    bpe_tree, decontaminate, languages, licenses, near_vectors, page_text, set_join, token_counts, token_files, url_rules)
 from replaylab.llm.shipping import ship_library
 from replaylab.sources.sinks import new_run_dir
 from replaylab.sources.tables import table_path
@@ -57,6 +57,11 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "ambiguous")
 
 
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, the group of documents that share nine tenths of their three-word shingles."""
+    return set_join.similar_texts(read_table(spark, folder, "documents"), words_each=3, percent=90)
+
+
 def license_labels(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, the licenses that it names."""
     return licenses.license_summary(spark.read.parquet(table_path(folder, "documents")))
