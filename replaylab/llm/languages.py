@@ -52,7 +52,7 @@ def trigram_shares(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 @lru_cache(maxsize=1)
 def _blanks() -> int:
     """The feature of three blanks, which say nothing about a language."""
-    return int((np.uint32(0x202020) * np.uint32(2_654_435_761) & np.uint32(0xFFFFFFFF)) >> np.uint32(20))
+    return (0x202020 * 2_654_435_761 & 0xFFFFFFFF) >> 20
 
 
 def codewords(n: int) -> np.ndarray:
