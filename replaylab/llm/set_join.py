@@ -33,6 +33,7 @@ from replaylab.sources.sinks import cut_lineage
 
 MAX_MEMBERS, MAX_SHINGLES = 1_000, 4_000_000
 BATCH_EDGES = 100_000
+FILTER_BITS = 1 << 26
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -229,6 +230,21 @@ def _link_sets(percent: int):
     return compare
 
 
+def _likely_members(rows: DataFrame, members: DataFrame, key: str) -> DataFrame:
+    """``rows`` without most of those whose ``key`` is not in ``members``, so that fewer are moved by a join.
+
+    The members set bits in a bitmap of fixed size, ``FILTER_BITS``, which is
+    all that reaches the tasks however many members there are.
+    """
+    bit = F.pmod(F.xxhash64(key), F.lit(FILTER_BITS))
+    part, place = F.shiftright(bit, 15), bit.bitwiseAND(F.lit(32_767))
+    bitmap = members.groupBy(part.alias("bit_part")).agg(F.bitmap_construct_agg(place).alias("bits"))
+    octet = F.conv(F.hex(F.substring("bits", F.shiftright(place, 3).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    mask = F.element_at(F.array(*[F.lit(1 << i) for i in range(8)]), (place % 8).cast("int") + 1)
+    return (rows.withColumn("bit_part", part).join(F.broadcast(bitmap), "bit_part")
+            .where(octet.bitwiseAND(mask) != 0).drop("bit_part", "bits"))
+
+
 def _edge_batches(a: np.ndarray, b: np.ndarray) -> Iterator[pa.RecordBatch]:
     for at in range(0, len(a), BATCH_EDGES):
         yield pa.RecordBatch.from_arrays([pa.array(a[at:at + BATCH_EDGES]), pa.array(b[at:at + BATCH_EDGES])], ["a", "b"])
@@ -309,7 +325,7 @@ def similar_texts(docs: DataFrame, words_each: int = 5, percent: int = 80) -> Da
                     [batch.column(0).slice(row, n), batch.column(1).slice(row, n), pa.array(names), pa.array(np.diff(firsts)),
                      pa.array(own, pa.binary())], ["grp", "set_key", "id", "size", "data"])
 
-    sets = docs.select("doc_id", "text").join(wanted, "doc_id").select("grp", "set_key", "text").mapInArrow(
+    sets = _likely_members(docs.select("doc_id", "text"), wanted, "doc_id").join(wanted, "doc_id").select("grp", "set_key", "text").mapInArrow(
         make_sets, "grp bigint, set_key bigint, id bigint, size bigint, data binary").where("id = set_key").drop("set_key")
     sets = cut_lineage(spark, sets, "sets").dropDuplicates(["id"])
     links = compare_within_groups(sets, _link_sets(percent), EDGE_TYPE, MAX_MEMBERS, MAX_SHINGLES)
