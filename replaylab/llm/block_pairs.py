@@ -9,22 +9,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def compare_within_groups(members: DataFrame, compare: Callable[[list, list | None], pa.RecordBatch], schema: str,
-                          max_members: int, max_size: int | None = None) -> DataFrame:
-    """Run ``compare`` so that any two members of a group meet exactly once.
+def plan_chunks(members: DataFrame, max_members: int, max_size: int | None = None) -> DataFrame:
+    """Adds ``chunks``, the number of chunks that each group is cut into, so that none is too large.
 
-    ``members`` has ``grp`` and ``id`` (both bigint), ``size`` and ``data``
-    (binary). A group of more than ``max_members``, or whose sizes add up to
-    more than ``max_size``, is cut into chunks, and every two chunks meet in
-    a task of their own, so no task holds a whole large group. ``compare``
-    gets a chunk as a list of (id, data) and a second one, or None when the
-    members of the first are to be compared with each other.
+    ``members`` has ``grp`` and ``size`` (both bigint). A chunk holds about
+    ``max_members`` members whose sizes add up to about ``max_size``.
     """
     sizes = members.groupBy("grp").agg(F.greatest(
         F.ceil(F.count("*") / max_members), F.ceil(F.sum("size") / (max_size or 1 << 62))).cast("int").alias("chunks"))
+    return members.join(sizes, "grp")
+
+
+def compare_chunks(members: DataFrame, compare: Callable[[list, list | None], pa.RecordBatch], schema: str) -> DataFrame:
+    """Run ``compare`` so that any two members of a group meet exactly once.
+
+    ``members`` has ``grp``, ``id``, ``chunks`` and ``data`` (binary). Every
+    two chunks of a group meet in a task of their own, so no task holds a
+    whole large group. ``compare`` gets a chunk as a list of (id, data) and a
+    second one, or None when the members of the first are to be compared with
+    each other.
+    """
     chunk = F.pmod(F.xxhash64("id", F.lit(7)), F.col("chunks")).cast("int")
-    spread = (members.join(sizes.where("chunks > 0"), "grp").withColumn("own", chunk)
-              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
+    spread = (members.withColumn("own", chunk).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
               .select("grp", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "own", "id", "data"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from replaylab.llm.block_pairs import compare_within_groups
+from replaylab.llm.block_pairs import compare_chunks, plan_chunks
 from replaylab.llm.components import EDGE_TYPE, Forest, components, edge_batch
 from replaylab.llm.pieces import scatter_bits
 from replaylab.sources.sinks import cut_lineage
@@ -109,7 +109,7 @@ def link_vectors(vectors: DataFrame, min_cosine: float = 0.9) -> DataFrame:
 
     members = stored.select(F.explode("buckets").alias("grp"), "id").distinct()
     shared = members.groupBy("grp").agg(F.count("*").alias("n")).where("n > 1").select("grp")
-    in_buckets = members.join(shared, "grp").join(stored.select("id", "data"), "id").withColumn("size", F.lit(1))
+    in_buckets = plan_chunks(members.join(shared, "grp").withColumn("size", F.lit(1)), MAX_MEMBERS).join(stored.select("id", "data"), "id")
 
     def connect(left: list, right: list | None) -> pa.RecordBatch:
         ids, data = zip(*left)
@@ -121,7 +121,7 @@ def link_vectors(vectors: DataFrame, min_cosine: float = 0.9) -> DataFrame:
                 forest.join(ids[i], other_ids[j])
         return edge_batch(forest.edges())
 
-    groups = cut_lineage(spark, components(spark, compare_within_groups(in_buckets, connect, EDGE_TYPE, MAX_MEMBERS)), "groups")
+    groups = cut_lineage(spark, components(spark, compare_chunks(in_buckets, connect, EDGE_TYPE)), "groups")
 
     # Linked vectors are in one component, so counting within components misses none.
     def count(left: list, right: list | None) -> pa.RecordBatch:
@@ -133,9 +133,9 @@ def link_vectors(vectors: DataFrame, min_cosine: float = 0.9) -> DataFrame:
             found |= dict(zip((x for x, _ in right), near.sum(axis=0).tolist()))
         return edge_batch(list(found.items()))
 
-    in_groups = groups.withColumnsRenamed({"node": "id", "component": "grp"}).join(
-        stored.select("id", "data"), "id").withColumn("size", F.lit(1))
-    links = compare_within_groups(in_groups, count, EDGE_TYPE, MAX_MEMBERS).groupBy(F.col("a").alias("id")).agg(F.sum("b").alias("n_links"))
+    named = groups.withColumnsRenamed({"node": "id", "component": "grp"}).withColumn("size", F.lit(1))
+    in_groups = plan_chunks(named, MAX_MEMBERS).join(stored.select("id", "data"), "id")
+    links = compare_chunks(in_groups, count, EDGE_TYPE).groupBy(F.col("a").alias("id")).agg(F.sum("b").alias("n_links"))
     placed = rows.select("vec_id", "id").join(groups.withColumnRenamed("node", "id"), "id", "left").join(links, "id", "left")
     lowest = placed.where("component is not null").groupBy("component").agg(F.min("vec_id").alias("lowest"))
     own = F.coalesce("lowest", "vec_id")

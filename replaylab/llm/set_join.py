@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from replaylab.llm.arrow_text import byte_slices, unspaced_bytes, words
-from replaylab.llm.block_pairs import compare_within_groups
+from replaylab.llm.block_pairs import compare_chunks, plan_chunks
 from replaylab.llm.components import EDGE_TYPE, Forest, components, edge_batch
 from replaylab.llm.pieces import scatter_bits
 from replaylab.sources.sinks import cut_lineage
@@ -230,19 +230,21 @@ def _link_sets(percent: int):
     return compare
 
 
-def _likely_members(rows: DataFrame, members: DataFrame, key: str) -> DataFrame:
+def likely_members(rows: DataFrame, members: DataFrame, key: str, inside: bool = True) -> DataFrame:
     """``rows`` without most of those whose ``key`` is not in ``members``, so that fewer are moved by a join.
 
-    The members set bits in a bitmap of fixed size, ``FILTER_BITS``, which is
-    all that reaches the tasks however many members there are.
+    With ``inside=False`` the others: rows that are surely not in it. The
+    members set bits in a bitmap of fixed size, ``FILTER_BITS``, which is all
+    that reaches the tasks however many members there are.
     """
     bit = F.pmod(F.xxhash64(key), F.lit(FILTER_BITS))
     part, place = F.shiftright(bit, 15), bit.bitwiseAND(F.lit(32_767))
     bitmap = members.groupBy(part.alias("bit_part")).agg(F.bitmap_construct_agg(place).alias("bits"))
     octet = F.conv(F.hex(F.substring("bits", F.shiftright(place, 3).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
     mask = F.element_at(F.array(*[F.lit(1 << i) for i in range(8)]), (place % 8).cast("int") + 1)
-    return (rows.withColumn("bit_part", part).join(F.broadcast(bitmap), "bit_part")
-            .where(octet.bitwiseAND(mask) != 0).drop("bit_part", "bits"))
+    found = F.coalesce(octet.bitwiseAND(mask) != 0, F.lit(False))
+    marked = rows.withColumn("bit_part", part).join(F.broadcast(bitmap), "bit_part", "left")
+    return marked.where(found if inside else ~found).select(rows.columns)
 
 
 def _edge_batches(a: np.ndarray, b: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -266,23 +268,63 @@ def similar_texts(docs: DataFrame, words_each: int = 5, percent: int = 80) -> Da
     an empty set and links with nothing. Other columns are not read.
     """
     spark = docs.sparkSession
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    texts = docs.select(F.col("doc_id").cast("bigint"), "text")
 
-    def find_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def name_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, keys, sets = batch.column(0), [], []
             for row, data, offsets in byte_slices(batch.column(1)):
                 shingles, firsts = shingle_sets(data, offsets, words_each)
-                names = set_keys(shingles, firsts)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).slice(row, len(firsts) - 1), pa.array(np.diff(firsts)), pa.array(set_keys(shingles, firsts))],
+                    ["doc_id", "n_shingles", "set_key"])
+
+    rows = cut_lineage(spark, texts.mapInArrow(name_sets, "doc_id bigint, n_shingles bigint, set_key bigint"), "sets")
+    candidates = components(spark, _candidate_edges(texts, words_each, percent)).withColumnsRenamed({"node": "set_key", "component": "grp"})
+
+    # One text stands for all that have the same set.
+    distinct = rows.groupBy("set_key").agg(F.min("doc_id").alias("doc_id"), F.min("n_shingles").alias("size"))
+    wanted = cut_lineage(spark, plan_chunks(distinct.join(candidates, "set_key"), MAX_MEMBERS, MAX_SHINGLES).select(
+        "doc_id", "grp", "set_key", "chunks"), "candidates")
+
+    def make_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, data, offsets in byte_slices(batch.column(3)):
+                shingles, firsts = shingle_sets(data, offsets, words_each)
+                own = [shingles[x:y].tobytes() for x, y in zip(firsts, firsts[1:])]
+                yield pa.RecordBatch.from_arrays(
+                    [*(x.slice(row, len(own)) for x in batch.columns[:3]), pa.array(set_keys(shingles, firsts)), pa.array(own, pa.binary())],
+                    ["grp", "set_key", "chunks", "id", "data"])
+
+    # Where a doc_id is repeated with another text, the set tells which one is meant.
+    sets = likely_members(texts, wanted, "doc_id").join(wanted, "doc_id").select("grp", "set_key", "chunks", "text").mapInArrow(
+        make_sets, "grp bigint, set_key bigint, chunks int, id bigint, data binary").where("id = set_key")
+    linked = components(spark, compare_chunks(sets, _link_sets(percent), EDGE_TYPE)).withColumnsRenamed({"node": "set_key", "component": "grp"})
+
+    # Empty sets are alone; texts with the same set are together even if it is like no other.
+    grouped = rows.where("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("low")).join(linked, "set_key", "left")
+    lowest = grouped.groupBy(F.coalesce("grp", "set_key").alias("grp")).agg(F.min("low").alias("component_id"))
+    named = grouped.select("set_key", F.coalesce("grp", "set_key").alias("grp")).join(lowest, "grp").select("set_key", "component_id")
+    return rows.join(named, "set_key", "left").select(
+        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+
+
+def _candidate_edges(texts: DataFrame, words_each: int, percent: int) -> DataFrame:
+    """Edges between the keys of sets that have a part in common, as many as connect them.
+
+    The parts of many texts travel together: one row holds those of a batch
+    that go to the same bucket.
+    """
+    buckets = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def find_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys, sets = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
+            for _, data, offsets in byte_slices(batch.column(0)):
+                shingles, firsts = shingle_sets(data, offsets, words_each)
                 own_keys, own_sets = part_keys(shingles, firsts, percent)
                 keys.append(own_keys)
-                sets.append(names[own_sets])
-                n = len(names)
-                yield pa.RecordBatch.from_arrays(
-                    [ids.slice(row, n), pa.array(np.diff(firsts)), pa.array(names), *(pa.nulls(n, x) for x in PART_TYPES)], PARTS)
-            if not keys:
-                continue
-            # Sets that meet within the batch are linked here, and send one of them on for each key.
+                sets.append(set_keys(shingles, firsts)[own_sets])
+            # Sets that meet within the batch are linked here, and one of them is sent on for each part.
             a, b, keys, sets = meet(np.concatenate(keys), np.concatenate(sets))
             a, b = _edges(a, b)
             bucket = (keys % np.uint64(buckets)).astype(np.int32)
@@ -290,9 +332,8 @@ def similar_texts(docs: DataFrame, words_each: int = 5, percent: int = 80) -> Da
             cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
             rows = [(i, keys[order[x:y]].tobytes(), sets[order[x:y]].tobytes()) for i, (x, y) in enumerate(zip(cuts, cuts[1:])) if y > x]
             rows.append((-1, a.tobytes(), b.tobytes()))
-            n = len(rows)
             yield pa.RecordBatch.from_arrays(
-                [*(pa.nulls(n, pa.int64()) for _ in range(3)), *(pa.array(x, kind) for x, kind in zip(zip(*rows), PART_TYPES))], PARTS)
+                [pa.array(x, kind) for x, kind in zip(zip(*rows), (pa.int32(), pa.binary(), pa.binary()))], ["bucket", "keys", "sets"])
 
     def join_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, sets = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
@@ -306,34 +347,20 @@ def similar_texts(docs: DataFrame, words_each: int = 5, percent: int = 80) -> Da
         a, b, _, _ = meet(np.concatenate(keys), np.concatenate(sets))
         yield from _edge_batches(*_edges(a, b))
 
-    found = cut_lineage(spark, docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(find_parts, FOUND_TYPE), "shingles")
-    rows = found.where("bucket is null").select("doc_id", "n_shingles", "set_key")
-    parts = found.where("bucket is not null").select("bucket", "part_keys", "part_sets")
-    candidates = cut_lineage(spark, components(spark, parts.repartition(buckets, "bucket").mapInArrow(join_parts, EDGE_TYPE)), "candidates")
+    return texts.select("text").mapInArrow(find_parts, "bucket int, keys binary, sets binary").repartition(
+        buckets, "bucket").mapInArrow(join_parts, EDGE_TYPE)
 
-    # One text stands for all that have the same set.
-    wanted = cut_lineage(spark, rows.groupBy("set_key").agg(F.min("doc_id").alias("doc_id")).join(
-        candidates.withColumnsRenamed({"node": "set_key", "component": "grp"}), "set_key"), "wanted")
 
-    def make_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row, data, offsets in byte_slices(batch.column(2)):
-                shingles, firsts = shingle_sets(data, offsets, words_each)
-                names, n = set_keys(shingles, firsts), len(firsts) - 1
-                own = [shingles[x:y].tobytes() for x, y in zip(firsts, firsts[1:])]
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(row, n), batch.column(1).slice(row, n), pa.array(names), pa.array(np.diff(firsts)),
-                     pa.array(own, pa.binary())], ["grp", "set_key", "id", "size", "data"])
+def keep_lowest(docs: DataFrame, groups: DataFrame) -> DataFrame:
+    """One document of each group of ``similar_texts``, that with the smallest ``doc_id``; repeated rows stay once.
+
+    Only documents that may have to go are moved between tasks.
+    """
+    known = groups.groupBy("doc_id").agg(F.count("*").alias("n"), F.min("component_id").alias("low"))
+    doubtful = cut_lineage(docs.sparkSession, known.where("n > 1 or low <> doc_id").select(
+        "doc_id", (F.col("low") == F.col("doc_id")).alias("stays")), "doubtful")
+    settled = likely_members(docs, doubtful, "doc_id", inside=False)
+    checked = likely_members(docs, doubtful, "doc_id").join(doubtful, "doc_id", "left").where("coalesce(stays, true)")
+    return settled.union(checked.dropDuplicates(["doc_id", "text"]).select(docs.columns))
 
-    sets = _likely_members(docs.select("doc_id", "text"), wanted, "doc_id").join(wanted, "doc_id").select("grp", "set_key", "text").mapInArrow(
-        make_sets, "grp bigint, set_key bigint, id bigint, size bigint, data binary").where("id = set_key").drop("set_key")
-    sets = cut_lineage(spark, sets, "sets").dropDuplicates(["id"])
-    links = compare_within_groups(sets, _link_sets(percent), EDGE_TYPE, MAX_MEMBERS, MAX_SHINGLES)
-    linked = components(spark, links).withColumnsRenamed({"node": "set_key", "component": "grp"})
 
-    # Empty sets are alone; other texts of one set are together even without another set.
-    grouped = rows.where("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("low")).join(linked, "set_key", "left")
-    lowest = grouped.groupBy(F.coalesce("grp", "set_key").alias("grp")).agg(F.min("low").alias("component_id"))
-    named = grouped.select("set_key", F.coalesce("grp", "set_key").alias("grp")).join(lowest, "grp").select("set_key", "component_id")
-    return rows.join(named, "set_key", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
