@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 
 from replaylab.llm.pieces import span_keys
 
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 500_000
 
 
 def texts_of(column: pa.Array) -> pa.Array:

@@ -16,7 +16,7 @@ import pandas as pd
 import regex
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-SLICE_CHARS = 1_000_000
+SLICE_CHARS = 500_000
 
 LETTER, NUMBER, OTHER, SPACE = 0, 1, 2, 3
 _FACTOR = 0x9E3779B97F4A7C15

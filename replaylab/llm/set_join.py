@@ -2,10 +2,10 @@
 
 Shingles are ordered by their 64-bit keys, so each text is a sorted set.
 
-Candidates: sets of similar size are cut into parts by the range of the keys.
-Two sets above the similarity limit differ in fewer shingles than there are
-parts, so at least one part is the same in both, and texts meet by the keys
-of their parts. This finds every pair above the limit.
+Candidates: sets of similar size are cut into parts by the range of their
+mixed keys, and texts meet where a part is the same. Two sets above the
+similarity limit differ in so few shingles that many parts are the same; so
+many parts are used that a pair is missed less than once in a million.
 
 Comparison: the sets that may belong together are stored in a prefix tree.
 Going down the tree with a set, the overlap with a shared beginning is
@@ -34,6 +34,7 @@ from replaylab.sources.sinks import cut_lineage
 MAX_MEMBERS, MAX_SHINGLES = 1_000, 4_000_000
 BATCH_EDGES = 100_000
 FILTER_BITS = 1 << 26
+SAME_PARTS = 14
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -73,45 +74,67 @@ def size_bands(percent: int, largest: int = 1 << 40) -> np.ndarray:
     return np.array(lows)
 
 
+@lru_cache(maxsize=4)
+def part_plan(percent: int) -> np.ndarray:
+    """For the sets of each band: cells to cut them into, cells that are used, and how often it is done anew.
+
+    A pair at the limit differs in a known number of shingles, so the chance
+    is known that a cell is the same in both and holds two shingles or more.
+    Enough cells are used to expect ``SAME_PARTS`` such cells.
+    """
+    plan = []
+    lows = size_bands(percent)
+    for low, above in zip(lows.tolist(), lows[1:].tolist()):
+        most = (above - 1) * (100 - percent) // percent
+        if not most:
+            plan.append((1, 0, 0))  # sets this small are linked only if they are equal
+            continue
+        cells = np.arange(2, max(3, most * 3 // 4) + 1) if most < 100 else np.array([most * 3 // 4])
+        filled = low / cells
+        chance = (1 - 1 / cells) ** most * (1 - np.exp(-filled) * (1 + filled))
+        best = int(np.argmax(chance))
+        total = SAME_PARTS / chance[best]
+        times = int(np.ceil(total / cells[best]))
+        plan.append((int(cells[best]), int(np.ceil(total / times)), times))
+    return np.array(plan)
+
+
 def part_keys(shingles: np.ndarray, firsts: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of the parts of each set, and the set of each key.
+    """Keys of parts of each set, and the set of each key.
 
     A set is cut up for its own band and, if it may be the larger of a pair,
-    for the band below. The largest difference of a pair in a band is known,
-    and there is one more part than that, and some to spare: empty parts are
-    the same in too many sets, so they count only where a set has more of
-    them than there are to spare.
+    for the band below.
     """
-    lows = size_bands(percent)
+    lows, plan = size_bands(percent), part_plan(percent)
     sizes = np.diff(firsts)
     band = np.searchsorted(lows, sizes, "right") - 1
     lower = np.flatnonzero((band > 0) & (sizes * percent <= (lows[band] - 1) * 100))
     sets = np.concatenate([np.flatnonzero(sizes > 0), lower])
     bands = np.concatenate([band[sizes > 0], band[lower] - 1])
-    most = (lows[bands + 1] - 1) * (100 - percent) // percent
-    spare = np.where(most < 10, 0, 1 + most * (100 - percent) // 400)
-    parts = most + 1 + spare
-    total = np.concatenate([[0], np.cumsum(sizes[sets])])
-    owner = np.repeat(np.arange(len(sets)), sizes[sets])
-    own = shingles[np.repeat(firsts[:-1][sets] - total[:-1], sizes[sets]) + np.arange(total[-1])]
-    place = ((own >> np.uint64(32)) * parts[owner].astype(np.uint64) >> np.uint64(32)).astype(np.int64)
-    start = np.ones(len(own), bool)
-    start[1:] = (place[1:] != place[:-1]) | (owner[1:] != owner[:-1])
-    starts = np.flatnonzero(start)
-    if not len(starts):
-        return np.empty(0, np.uint64), np.empty(0, np.int64)
-    with np.errstate(over="ignore"):
-        label = lambda who, where: scatter_bits((bands[who].astype(np.uint64) << np.uint64(40)) + where.astype(np.uint64) + np.uint64(1))
-        keys = scatter_bits(np.add.reduceat(scatter_bits(own), starts) + label(owner[starts], place[starts]))
-        owners = owner[starts]
-        empty = parts - np.bincount(owners, minlength=len(sets))
-        more_keys, more_owners = [keys], [owners]
-        for who in np.flatnonzero(empty > spare):
-            filled = place[starts[np.searchsorted(owners, who):np.searchsorted(owners, who, "right")]]
-            missing = np.setdiff1d(np.arange(parts[who]), filled)
-            more_owners.append(np.full(len(missing), who))
-            more_keys.append(scatter_bits(label(more_owners[-1], missing)))
-    return np.concatenate(more_keys), sets[np.concatenate(more_owners)]
+    all_keys, all_sets = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
+    for turn in range(int(plan[bands, 2].max(initial=0))):
+        again = plan[bands, 2] > turn
+        sets, bands = sets[again], bands[again]
+        cells, used = plan[bands, 0].astype(np.uint64), plan[bands, 1]
+        total = np.concatenate([[0], np.cumsum(sizes[sets])])
+        owner = np.repeat(np.arange(len(sets)), sizes[sets])
+        own = shingles[np.repeat(firsts[:-1][sets] - total[:-1], sizes[sets]) + np.arange(total[-1])]
+        with np.errstate(over="ignore"):
+            own = scatter_bits(own + np.uint64(turn))
+            place = ((own >> np.uint64(32)) * cells[owner] >> np.uint64(32)).astype(np.int64)
+            taken = place < used[owner]
+            own, cell = own[taken], (owner[taken] << 32) + place[taken]
+            order = np.argsort(cell, kind="stable")
+            own, cell = own[order], cell[order]
+            starts = np.flatnonzero(np.concatenate([[True], cell[1:] != cell[:-1]])) if len(cell) else np.empty(0, np.int64)
+            full = np.diff(np.append(starts, len(cell))) > 1
+            if not full.any():
+                continue
+            cell = cell[starts[full]]
+            label = (bands[cell >> 32] * 64 + turn << 32) + (cell & 0xFFFFFFFF) + 1
+            all_keys.append(scatter_bits(np.add.reduceat(own, starts)[full] + scatter_bits(label.astype(np.uint64))))
+            all_sets.append(sets[cell >> 32])
+    return np.concatenate(all_keys), np.concatenate(all_sets)
 
 
 def set_keys(shingles: np.ndarray, firsts: np.ndarray) -> np.ndarray:
