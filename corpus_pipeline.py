@@ -36,8 +36,7 @@ def without_test_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encodes the texts: adds ``ids`` and ``n_tokens``; ``text`` is what the ids decode to."""
     ship_library(spark)
-    ranks = tokenizer_file("byte_bpe_50k.tiktoken")
-    coded = bpe_tree.decode_ids(bpe_tree.encode_texts(docs, ranks), ranks)
+    coded = bpe_tree.code_texts(docs, tokenizer_file("byte_bpe_50k.tiktoken"))
     return coded.withColumns({"text": F.col("decoded").cast("string"), "n_tokens": F.size("ids").cast("bigint")}).select(
         *docs.columns, "n_tokens", "ids")
 

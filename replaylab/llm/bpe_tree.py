@@ -23,6 +23,7 @@ from replaylab.llm.pieces import SPLIT_PATTERN
 
 LEAF_CHARS = 8_192
 FIRST_WINDOW = 64
+BATCH_TEXTS = 500
 # A match always starts at a blank between two other signs, and where a run of
 # letters, numbers or other signs ends and another such run begins; only after
 # an apostrophe it may not, because of short forms like 's.
@@ -98,33 +99,24 @@ class TreeCodec:
         return self.decode(ids[:half]) + self.decode(ids[half:])
 
 
-def encode_texts(docs: DataFrame, ranks_path: str) -> DataFrame:
-    """Token ids of every text: the columns of ``docs`` but ``text``, and ``ids``.
+def code_texts(docs: DataFrame, ranks_path: str) -> DataFrame:
+    """Encodes every text and decodes it again.
 
-    A null or empty text has no ids. A column of ``docs`` named ``ids`` is replaced.
+    Returns the columns of ``docs`` but ``text``, then ``ids`` (token ids)
+    and ``decoded`` (the bytes that they stand for). A null or empty text has
+    no ids and no bytes. Columns of ``docs`` with these names are replaced.
     """
-    others = [c for c in docs.columns if c not in ("text", "ids")]
-    rows = docs.select(*others, F.lit(None).cast("array<int>").alias("ids"), "text")
+    others = [c for c in docs.columns if c not in ("text", "ids", "decoded")]
+    rows = docs.select(*others, F.lit(None).cast("array<int>").alias("ids"), F.lit(None).cast("binary").alias("decoded"), "text")
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = TreeCodec(ranks_path)
         for batch in batches:
-            texts = texts_of(batch.column(batch.num_columns - 1))
-            ids = pa.array((codec.encode(x.as_py()) for x in texts), pa.list_(pa.int32()), size=len(texts))
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-2], ids], [*others, "ids"])
-
-    return rows.mapInArrow(encode, rows.drop("text").schema)
-
-
-def decode_ids(encoded: DataFrame, ranks_path: str) -> DataFrame:
-    """Adds ``decoded``, the bytes that ``ids`` stand for (null ids: no bytes)."""
-    rows = encoded.drop("decoded").withColumn("decoded", F.lit(None).cast("binary"))
-
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = TreeCodec(ranks_path)
-        for batch in batches:
-            ids = batch.column(batch.schema.get_field_index("ids"))
-            decoded = pa.array((codec.decode(x.as_py() or []) for x in ids), pa.binary(), size=len(ids))
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], decoded], batch.schema.names)
-
-    return rows.mapInArrow(decode, rows.schema)
+            for at in range(0, batch.num_rows, BATCH_TEXTS):
+                part = batch.slice(at, BATCH_TEXTS)
+                ids = [codec.encode(x.as_py()) for x in texts_of(part.columns[-1])]
+                decoded = pa.array([codec.decode(x) for x in ids], pa.binary())
+                yield pa.RecordBatch.from_arrays(
+                    [*part.columns[:-3], pa.array(ids, pa.list_(pa.int32())), decoded], [*others, "ids", "decoded"])
+
+    return rows.mapInArrow(code, rows.drop("text").schema)

@@ -85,9 +85,8 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 
 def bpe_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Encode every document, decode it again, and list checksums of both."""
-    ranks = tokenizer_file("byte_bpe_50k.tiktoken")
-    encoded = bpe_tree.encode_texts(read_table(spark, folder, "documents").select("doc_id", "text"), ranks)
-    return bpe_tree.decode_ids(encoded, ranks).select(
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return bpe_tree.code_texts(docs, tokenizer_file("byte_bpe_50k.tiktoken")).select(
         "doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join("ids", " ").cast("binary"), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
