@@ -1,4 +1,4 @@
-"""Making this library importable on the executors."""
+"""Getting executors ready for this library's Python code over texts."""
 
 from __future__ import annotations
 
@@ -11,6 +11,8 @@ from pyspark.sql import SparkSession
 
 import replaylab
 
+BATCH_SETTING, BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch", 2_000
+
 
 @lru_cache(maxsize=1)
 def _archive() -> tuple[tempfile.TemporaryDirectory, str]:
@@ -26,5 +28,12 @@ def _send(application: str, spark: SparkSession) -> None:
 
 
 def ship_library(spark: SparkSession) -> None:
-    """Send the package to the executors, once per application, so that their Python finds it."""
+    """Send the package to the executors, once per application, so that their Python finds it.
+
+    Texts are long, so unless the session says otherwise they travel to
+    Python in smaller batches than Spark's usual 10,000 rows, which bounds
+    the memory of both sides.
+    """
+    if spark.conf.get(BATCH_SETTING) == "10000":
+        spark.conf.set(BATCH_SETTING, str(BATCH_ROWS))
     _send(spark.sparkContext.applicationId, spark)
