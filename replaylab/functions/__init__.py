@@ -5,7 +5,6 @@ from replaylab.functions.cards import (
     card_tokens,
     contains_any,
     count_members,
-    has_bad_token,
     parse_card_list,
     token_count,
 )
@@ -14,7 +13,7 @@ from replaylab.functions.stats import norm_pdf, norm_ppf, truncated_normal_fit
 
 __all__ = [
     "FLOOD_BINS", "bin_lower", "bin_upper", "flood_bin",
-    "card_tokens", "contains_any", "count_members", "has_bad_token", "parse_card_list", "token_count",
+    "card_tokens", "contains_any", "count_members", "parse_card_list", "token_count",
     "flag_to_int", "is_bad_flag", "seat_label",
     "norm_pdf", "norm_ppf", "truncated_normal_fit",
 ]

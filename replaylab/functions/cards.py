@@ -30,11 +30,6 @@ def is_bad_token(token: Column) -> Column:
     return ~token.rlike(NUMERIC_TOKEN)
 
 
-def has_bad_token(c: Column | str) -> Column:
-    """True when the list holds a token that is not a number; false for null lists."""
-    return F.coalesce(F.exists(card_tokens(c), is_bad_token), F.lit(False))
-
-
 def parse_card_list(c: Column | str) -> Column:
     """Card list as ``array<bigint>`` in list order, repeats kept.
 
@@ -60,7 +55,7 @@ def count_members(ids: Column | str, members: Sequence[int]) -> Column:
     values = list(members)
     if not values:
         return F.lit(0)
-    return F.coalesce(F.size(F.filter(ids, lambda x: x.isin(values))), F.lit(0))
+    return F.coalesce(F.array_size(F.filter(ids, lambda x: x.isin(values))), F.lit(0))
 
 
 def contains_any(ids: Column | str, members: Sequence[int]) -> Column:

@@ -123,6 +123,15 @@ def win_rate_by_on_curve(cells: DataFrame, base_turn: int) -> DataFrame:
     return _scaled(cells, base_turn, ["on_play", "on_curve"], f"in_cohort AND turn = {base_turn}")
 
 
+def flood_spread(rows: DataFrame) -> DataFrame:
+    """Per turn and seat, first games and the population standard deviation of their flood share.
+
+    ``rows`` are ``features.cards_seen_by_turn`` rows of the wanted turns.
+    """
+    return rows.groupBy(F.col("turn").cast("int").alias("turn"), "on_play").agg(
+        F.count(F.lit(1)).alias("games"), F.stddev_pop("flood").alias("flood_stddev"))
+
+
 def flood_summary(rows: DataFrame, base_turn: int) -> DataFrame:
     """Per turn and seat: games, mean flood share, and the flooded and land-light games.
 

@@ -84,43 +84,6 @@ def hand_land_counts(accepted: DataFrame, sets: CardSets) -> DataFrame:
     )
 
 
-def hand_land_counts_by_join(accepted: DataFrame, land_ids: DataFrame) -> DataFrame:
-    """``hand_land_counts`` for a land-id set too large to inline.
-
-    Cards are exploded to one row per (game, hand, position), matched to the
-    land ids by an equi-join that the planner broadcasts when the id table is
-    small enough and shuffles otherwise, and counted back per game in one
-    aggregation that also carries the game's columns, so the games are read
-    once. Each game gets a row id so that repeated games stay apart; a game
-    with no cards keeps one row with a null card.
-    """
-    games = first_games(accepted).select(
-        F.monotonically_increasing_id().alias("_rid"),
-        "source_file", "draft_id", "match_number", "num_mulligans", *HAND_COLUMNS,
-    )
-    hands = F.array(*[F.struct(F.lit(i).alias("hand"), F.col(h).alias("ids")) for i, h in enumerate(HAND_COLUMNS)])
-    cards = games.select(
-        "_rid", "source_file", "draft_id", "match_number", "num_mulligans", F.inline(hands),
-    ).select(
-        "_rid", "source_file", "draft_id", "match_number", "num_mulligans", "hand",
-        F.explode_outer("ids").alias("id"),
-    )
-    lands = land_ids.select(F.col("id").cast("bigint").alias("id")).distinct().withColumn("_land", F.lit(True))
-    flagged = cards.join(lands, "id", "left")
-    counted = flagged.groupBy("_rid").agg(
-        F.first("source_file").alias("source_file"),
-        F.first("draft_id").alias("draft_id"),
-        F.first("match_number").alias("match_number"),
-        F.first("num_mulligans").alias("num_mulligans"),
-        *[F.count_if((F.col("hand") == i) & F.coalesce("_land", F.lit(False))).cast("int").alias(f"_h{i}")
-          for i in range(len(HAND_COLUMNS))],
-    )
-    return counted.select(
-        "source_file", "draft_id", "match_number", "num_mulligans",
-        F.array(*[F.col(f"_h{i}") for i in range(len(HAND_COLUMNS))]).alias("hand_lands"),
-    )
-
-
 CARDS_SEEN_COLUMNS = [
     "source_file", "draft_id", "match_number", "on_play", "won", "turn",
     "lands_seen", "spells_seen", "flood", "flood_bin",

@@ -1,13 +1,10 @@
-"""Bounded card-id sets used inside per-row expressions.
+"""Card-id sets used inside per-row expressions.
 
-The land ids and the land-finder ids come from the card catalogue, a
-dimension bounded by the number of printed cards (a few thousand per game,
-tens of thousands ever). Their size is checked before they are brought to
-the driver; within the bound they are inlined into ``filter``/``exists``
-lambdas, which Catalyst compiles to a hash-set lookup, so classifying a hand
-needs no explode and no shuffle. Above the bound ``IdSetTooLarge`` is
-raised rather than inlining an unbounded list; the hand land counts then
-take an explode-and-join plan (``operators.features.hand_land_counts_by_join``).
+The land ids and the land-finder ids come from the card catalogue, which
+lists the cards ever printed: a few thousand per game, tens of thousands at
+most, however many games are logged. They are inlined into ``filter`` and
+``exists`` lambdas, which Catalyst turns into hash-set lookups, so
+classifying a hand needs no explode and no shuffle.
 """
 
 from __future__ import annotations
@@ -19,23 +16,6 @@ from pyspark.sql import functions as F
 
 from replaylab.sources.cards import card_catalogue, land_finder_ids
 
-# Largest id set inlined into an expression (about 0.5 MB of literals).
-MAX_INLINE_IDS = 50_000
-
-
-class IdSetTooLarge(ValueError):
-    """Raised when an id set exceeds the inline bound."""
-
-
-def collect_id_set(ids: DataFrame, column: str = "id", limit: int = MAX_INLINE_IDS) -> list[int]:
-    """Distinct non-null ids of one column, after checking their number is within ``limit``."""
-    distinct = ids.select(F.col(column).cast("bigint").alias("id")).where(F.col("id").isNotNull()).distinct()
-    rows = distinct.limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise IdSetTooLarge(f"more than {limit} ids exceed the inline bound")
-    return sorted(r["id"] for r in rows)
-
-
 @dataclass(frozen=True)
 class CardSets:
     """Land ids and land-finder ids of a catalogue."""
@@ -44,14 +24,11 @@ class CardSets:
     finder_ids: tuple[int, ...]
 
 
-def card_sets(cards: DataFrame, land_finders: DataFrame, lands_override: bool = False,
-              limit: int = MAX_INLINE_IDS) -> CardSets:
-    """Collect the bounded id sets of a catalogue in one job.
+def card_sets(cards: DataFrame, land_finders: DataFrame, lands_override: bool = False) -> CardSets:
+    """Collect the id sets of a catalogue in one job.
 
-    Only ids that are lands or land finders are brought back, at most
-    ``2 * limit`` rows; past that the sets are too large to inline and
-    ``IdSetTooLarge`` is raised. With ``lands_override`` the land-finder
-    cards count as lands too.
+    Only ids that are lands or land finders are brought back. With
+    ``lands_override`` the land-finder cards count as lands too.
     """
     finders = land_finder_ids(cards, land_finders).select("id", F.lit(True).alias("is_finder"))
     flagged = (
@@ -62,9 +39,7 @@ def card_sets(cards: DataFrame, land_finders: DataFrame, lands_override: bool =
         .groupBy("id")
         .agg(F.bool_or("is_land").alias("is_land"), F.bool_or("is_finder").alias("is_finder"))
     )
-    rows = flagged.limit(2 * limit + 1).collect()
+    rows = flagged.collect()
     lands = sorted(r["id"] for r in rows if r["is_land"] or (lands_override and r["is_finder"]))
     found = sorted(r["id"] for r in rows if r["is_finder"])
-    if len(lands) > limit or len(found) > limit:
-        raise IdSetTooLarge(f"catalogue id sets exceed the inline bound of {limit}")
     return CardSets(land_ids=tuple(lands), finder_ids=tuple(found))

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from replaylab.operators import draws as W
 from replaylab.operators.decisions import file_decision_counts, promotion_audit
 from replaylab.operators.features import cards_seen_by_turn, third_land_features, third_land_turn
+from replaylab.operators.lookups import card_sets
 from replaylab.plans.context import ReplayInputs
 from replaylab.sources.sinks import cut_lineage, new_run_dir, write_reports
 
@@ -74,6 +75,13 @@ def run_flood_summary(spark: SparkSession, root: str) -> DataFrame:
     return W.flood_summary(rows, base_turn=min(W.FLOOD_TURNS))
 
 
+def run_flood_spread(spark: SparkSession, root: str) -> DataFrame:
+    """Per turn (3 to 8) and seat: how far the flood share of first games spreads."""
+    inputs = ReplayInputs(spark, root)
+    lands = card_sets(inputs.tables.cards, spark.createDataFrame([], "name string"))
+    return W.flood_spread(cards_seen_by_turn(inputs.accepted, lands, turns=range(3, 9)))
+
+
 def run_draws_and_flood_analysis(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """The whole draws study, without land-finder promotion.
 

@@ -88,3 +88,9 @@ SELECT CAST(turn AS INTEGER) AS turn, on_play, count(*) AS games, avg(flood) AS
 FROM seen_binned WHERE turn IN (4, 6, 8)
 GROUP BY 1, 2
 """)
+
+FLOOD_SPREAD_SQL = with_ctes(*FEATURE_PARTS, DRAW_CTES, body="""
+SELECT CAST(turn AS INTEGER) AS turn, on_play, count(*) AS games, stddev_pop(flood) AS flood_stddev
+FROM seen_binned WHERE turn BETWEEN 3 AND 8
+GROUP BY 1, 2
+""")

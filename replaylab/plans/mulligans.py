@@ -14,10 +14,8 @@ from pyspark.sql import functions as F
 
 from replaylab.operators import decisions as D
 from replaylab.operators import fits
-from replaylab.operators.features import hand_land_counts, hand_land_counts_by_join
-from replaylab.operators.lookups import IdSetTooLarge
+from replaylab.operators.features import hand_land_counts
 from replaylab.plans.context import HAND1_TEXT, ReplayInputs
-from replaylab.sources.cards import card_catalogue
 from replaylab.sources.sinks import cut_lineage, new_run_dir, write_reports
 
 
@@ -96,14 +94,9 @@ def run_game_features(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_hand_land_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Land count of each candidate hand; a catalogue past the inline bound takes the join path."""
+    """Land count of each candidate hand."""
     inputs = ReplayInputs(spark, root)
-    try:
-        sets = inputs.sets
-    except IdSetTooLarge:
-        lands = card_catalogue(inputs.tables.cards).where("is_land").select("id")
-        return hand_land_counts_by_join(inputs.accepted, lands)
-    return hand_land_counts(inputs.accepted, sets)
+    return hand_land_counts(inputs.accepted, inputs.sets)
 
 
 def zero_land_keeps(features: DataFrame) -> DataFrame:

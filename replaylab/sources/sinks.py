@@ -55,10 +55,6 @@ def write_reports(spark: SparkSession, reports: Mapping[str, DataFrame], out_dir
     return spark.createDataFrame(written, WRITTEN_SCHEMA)
 
 
-def read_report(spark: SparkSession, out_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
-    return spark.read.format(fmt).load(os.path.join(out_dir, name))
-
-
 def cut_lineage(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     """Materialise a DataFrame as a Parquet table in the shared folder and read it back.
 
@@ -68,7 +64,3 @@ def cut_lineage(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     path = os.path.join(shared_dir(spark), "stages", f"{name}-{uuid.uuid4().hex}")
     df.write.parquet(path)
     return spark.read.parquet(path)
-
-
-def empty_like(spark: SparkSession, schema: StructType) -> DataFrame:
-    return spark.createDataFrame([], schema)

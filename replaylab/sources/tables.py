@@ -7,10 +7,8 @@ folder as an argument.
 from __future__ import annotations
 
 import os
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def table_path(root: str, name: str) -> str:
@@ -22,23 +20,6 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
-def spread_small_scan(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Spread rows over all cores when the scan yields fewer splits than there are cores.
-
-    A Parquet file is split by row group, so a table stored as a few large
-    row groups is read by a few tasks however many cores there are, and the
-    per-row card parsing then runs on those few. In that case only, rows are
-    hash-partitioned on ``columns`` (a deterministic function of the row, so
-    a retried task sees the same rows) into one partition per core. A scan
-    that already has at least that many splits is returned as it is, so a
-    large table is never shuffled by this.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores, F.xxhash64(*[F.col(c) for c in columns]))
-
-
 class Tables:
     """Lazy accessors for the tables under one folder."""
 

@@ -44,7 +44,9 @@ def _versions(spark: SparkSession, store: str) -> DataFrame | None:
     try:
         with_version = StructType([*STORE_SCHEMA.fields, StructField("v", LongType())])
         return spark.read.schema(with_version).parquet(store)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
@@ -107,6 +109,6 @@ def merge_counts(spark: SparkSession, store: str, features: DataFrame, files: Da
         *[F.lit(None).cast(f.dataType).alias(f.name) for f in STORE_SCHEMA.fields if f.name != "source_file"],
         "source_file",
     )
-    state = counts.unionByName(log).coalesce(1)
+    state = counts.unionByName(log)
     state.write.mode("overwrite").parquet(os.path.join(store, f"v={version}"))
     return version

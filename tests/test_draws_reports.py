@@ -29,6 +29,7 @@ CASES = [
     (D.run_draws_and_flood_analysis, S.DRAWS_AND_FLOOD_ANALYSIS_SQL),
     (D.run_missed_land_analysis, S.MISSED_LAND_ANALYSIS_SQL),
     (D.run_flood_summary, S.FLOOD_SUMMARY_SQL),
+    (D.run_flood_spread, S.FLOOD_SPREAD_SQL),
 ]
 
 

@@ -4,11 +4,9 @@ from __future__ import annotations
 
 import pytest
 
-from replaylab.operators.features import hand_land_counts, hand_land_counts_by_join
+from replaylab.functions.cards import count_members
 from replaylab.plans import mulligans as M
 from replaylab.plans import mulligans_sql as S
-from replaylab.plans.context import ReplayInputs
-from replaylab.sources.cards import card_catalogue
 from tests.conftest import assert_same_rows, duck_for, table_dir
 
 CASES = [
@@ -73,10 +71,13 @@ def test_keeps_plus_mulligans_equal_games(spark):
         assert kept_by_cell.get((r.on_play, r.lands), 0) + r.mulligans == r.games
 
 
-def test_join_path_equals_inline_path(spark):
-    inputs = ReplayInputs(spark, table_dir("sf0.01"))
-    lands = card_catalogue(inputs.tables.cards).where("is_land").select("id")
-    inline = hand_land_counts(inputs.accepted, inputs.sets)
-    joined = hand_land_counts_by_join(inputs.accepted, lands)
-    assert inline.exceptAll(joined).count() == 0
-    assert joined.exceptAll(inline).count() == 0
+def test_null_hands_have_no_lands_without_ansi_mode(spark):
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        hands = spark.createDataFrame([([1, 2],), (None,)], "ids array<bigint>")
+        assert sorted(r[0] for r in hands.select(count_members("ids", [1])).collect()) == [0, 1]
+        con = duck_for(table_dir("sf0.001"))
+        assert_same_rows(M.run_zero_land_keeps(spark, table_dir("sf0.001")), con, S.ZERO_LAND_KEEPS_SQL)
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
