@@ -57,29 +57,33 @@ def _thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield edge_batch(forest.edges())
 
 
+def _settled(edges: DataFrame) -> bool:
+    """Whether every node hangs under one other only, and that one under none."""
+    ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("above"), F.lit(0).alias("below")).union(
+        edges.select("b", F.lit(0), F.lit(1)))
+    places = ends.groupBy("node").agg(F.sum("above").alias("above"), F.max("below").alias("below"))
+    return places.where("above > 1 or (above = 1 and below = 1)").isEmpty()
+
+
 def components(spark: SparkSession, edges: DataFrame) -> DataFrame:
     """``node`` and ``component`` (its smallest node) for every node with an edge to another.
 
     ``edges`` has two bigint columns ``a`` and ``b``. Every task first drops
     edges that connect nothing new. Then nodes are hung under the smallest
     node in their reach, larger neighbours and smaller ones by turns, until
-    nothing changes. Each pass is written to the shared folder.
+    all of a component hang under one. Each pass is written to the shared
+    folder.
     """
-    now = cut_lineage(spark, edges.where("a <> b").mapInArrow(_thin, EDGE_TYPE), "edges")
-    state = None
-    while True:
+    now = cut_lineage(spark, edges.where("a <> b").mapInArrow(_thin, EDGE_TYPE).select(
+        F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "edges")
+    while not _settled(now):
         # Larger neighbours go under the smallest neighbour.
         both = now.union(now.select("b", "a"))
         least = both.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
         now = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
         # Then every node and its smaller neighbours go under the smallest of them.
-        now = cut_lineage(spark, now, "edges")
         least = now.groupBy("a").agg(F.min("b").alias("low"))
         moved = now.join(least, "a").where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))
         now = cut_lineage(spark, least.select("a", F.col("low").alias("b")).union(moved).distinct(), "edges")
-        found = now.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if found == state or not found[0]:
-            break
-        state = found
     return now.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
         now.select(F.col("b"), F.col("b")).distinct())
