@@ -105,10 +105,14 @@ def learn_languages(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> Lang
     those of the picked rows reach the driver.
     """
     usable = labelled.where("lang is not null").where(has_letter(F.col("text")))
-    n = max(1, labelled.where("lang is not null").select("lang").distinct().count())
+    sizes = labelled.where("lang is not null").groupBy("lang").agg(F.count("*").alias("size"))
+    each = -(-sample_rows // max(1, sizes.count()))
+    # Only rows with low hashes are ranked, some more than needed, so that no task ranks a whole language.
+    share = (F.xxhash64("doc_id") / F.lit(2.0 ** 64)) + 0.5
+    low = usable.select("doc_id", "lang").join(F.broadcast(sizes), "lang").where(share * F.col("size") <= 2 * each + 50)
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    picked = (usable.select("doc_id", "lang").withColumn("place", F.row_number().over(order))
-              .where(F.col("place") <= -(-sample_rows // n)).select("doc_id", "lang").distinct())
+    picked = (low.withColumn("place", F.row_number().over(order))
+              .where(F.col("place") <= each).select("doc_id", "lang").distinct())
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
