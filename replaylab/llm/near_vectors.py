@@ -76,10 +76,16 @@ def unit_rows(data: list[bytes]) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
+def counted_rows(stored: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """How many rows have each stored vector, and the unit vectors; a count goes before each vector."""
+    counts = np.array([np.frombuffer(x, np.int64, 1)[0] for x in stored])
+    return counts, unit_rows([x[8:] for x in stored])
+
+
 def _store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Vectors as bytes, with their buckets."""
+    """Vectors as bytes after their counts, with their buckets."""
     for batch in batches:
-        lists = batch.column(1)
+        lists = batch.column(3)
         data = [np.array(x, np.float64).tobytes() for x in lists.to_pylist()]
         buckets: list = [None] * len(data)
         lengths = np.array([len(x) for x in data], np.int64)
@@ -87,8 +93,10 @@ def _store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             rows = np.flatnonzero(lengths == length)
             for row, keys in zip(rows.tolist(), bucket_keys(unit_rows([data[i] for i in rows])).tolist()):
                 buckets[row] = keys
+        data = [np.int64(n).tobytes() + x for n, x in zip(batch.column(1).to_pylist(), data)]
         yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array(data, pa.binary()), pa.array(buckets, pa.list_(pa.int64()))], ["id", "data", "buckets"])
+            [*batch.columns[:3], pa.array(data, pa.binary()), pa.array(buckets, pa.list_(pa.int64()))],
+            ["id", "copies", "lowest", "data", "buckets"])
 
 
 def link_vectors(vectors: DataFrame, min_cosine: float = 0.9) -> DataFrame:
@@ -101,11 +109,16 @@ def link_vectors(vectors: DataFrame, min_cosine: float = 0.9) -> DataFrame:
     link. Rows repeated whole are one vector, each with its row in the result.
     """
     spark = vectors.sparkSession
-    rows = vectors.select(F.col("vec_id").cast("bigint"), F.col("embedding").cast("array<double>").alias("v")).withColumn(
-        "id", F.xxhash64("vec_id", "v"))
     usable = F.forall("v", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < F.lit(float("inf")))) & F.exists("v", lambda x: x != 0)
-    distinct = rows.where(usable).select("id", "v").dropDuplicates(["id"])
-    stored = cut_lineage(spark, distinct.mapInArrow(_store, "id bigint, data binary, buckets array<bigint>"), "vectors")
+    rows = vectors.select(F.col("vec_id").cast("bigint"), F.col("embedding").cast("array<double>").alias("v")).withColumn(
+        "id", F.when(usable, F.xxhash64("v")))
+
+    # Exact copies are compared once and counted for each of their rows.
+    known = rows.where("id is not null")
+    copies = known.select("id", "vec_id").distinct().groupBy("id").agg(F.count("*").alias("copies"), F.min("vec_id").alias("lowest"))
+    distinct = copies.join(known.select("id", "v").dropDuplicates(["id"]), "id").select("id", "copies", "lowest", "v")
+    stored = cut_lineage(spark, distinct.mapInArrow(
+        _store, "id bigint, copies bigint, lowest bigint, data binary, buckets array<bigint>"), "vectors")
 
     members = stored.select(F.explode("buckets").alias("grp"), "id").distinct()
     shared = members.groupBy("grp").agg(F.count("*").alias("n")).where("n > 1").select("grp")
@@ -115,7 +128,7 @@ def link_vectors(vectors: DataFrame, min_cosine: float = 0.9) -> DataFrame:
         ids, data = zip(*left)
         other_ids, other = zip(*(right or left))
         forest = Forest()
-        a, b = unit_rows(data), unit_rows(other)
+        (_, a), (_, b) = counted_rows(data), counted_rows(other)
         for i, row in enumerate(a):
             for j in np.flatnonzero(b @ row >= min_cosine).tolist():
                 forest.join(ids[i], other_ids[j])
@@ -126,19 +139,25 @@ def link_vectors(vectors: DataFrame, min_cosine: float = 0.9) -> DataFrame:
     # Linked vectors are in one component, so counting within components misses none.
     def count(left: list, right: list | None) -> pa.RecordBatch:
         ids, data = zip(*left)
-        a, b = unit_rows(data), unit_rows([x for _, x in right]) if right else None
-        near = a @ (a if b is None else b).T >= min_cosine
-        found = dict(zip(ids, (near.sum(axis=1) - (b is None)).tolist()))
-        if right:
-            found |= dict(zip((x for x, _ in right), near.sum(axis=0).tolist()))
-        return edge_batch(list(found.items()))
+        counts, a = counted_rows(data)
+        if right is None:
+            near = a @ a.T >= min_cosine
+            np.fill_diagonal(near, False)
+            return edge_batch(list(zip(ids, (near @ counts).tolist())))
+        other_ids, other = zip(*right)
+        other_counts, b = counted_rows(other)
+        near = a @ b.T >= min_cosine
+        return edge_batch([*zip(ids, (near @ other_counts).tolist()), *zip(other_ids, (counts @ near).tolist())])
 
     named = groups.withColumnsRenamed({"node": "id", "component": "grp"}).withColumn("size", F.lit(1))
     in_groups = plan_chunks(named, MAX_MEMBERS).join(stored.select("id", "data"), "id")
-    links = compare_chunks(in_groups, count, EDGE_TYPE).groupBy(F.col("a").alias("id")).agg(F.sum("b").alias("n_links"))
-    placed = rows.select("vec_id", "id").join(groups.withColumnRenamed("node", "id"), "id", "left").join(links, "id", "left")
-    lowest = placed.where("component is not null").groupBy("component").agg(F.min("vec_id").alias("lowest"))
-    own = F.coalesce("lowest", "vec_id")
-    return placed.join(lowest, "component", "left").select(
+    links = compare_chunks(in_groups, count, EDGE_TYPE).groupBy(F.col("a").alias("id")).agg(F.sum("b").alias("others"))
+    placed = stored.select("id", "copies", "lowest").join(groups.withColumnRenamed("node", "id"), "id", "left").join(
+        links, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    lowest = placed.groupBy("component").agg(F.min("lowest").alias("component_id"))
+    found = placed.join(lowest, "component").select(
+        "id", (F.coalesce("others", F.lit(0)) + F.col("copies") - 1).alias("n_links"), "component_id")
+    own = F.coalesce("component_id", "vec_id")
+    return rows.select("vec_id", "id").join(found, "id", "left").select(
         "vec_id", F.coalesce("n_links", F.lit(0)).cast("bigint").alias("n_links"), own.alias("component_id"),
         (F.col("vec_id") == own).alias("kept"))

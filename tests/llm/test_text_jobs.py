@@ -151,6 +151,14 @@ def test_near_vectors_equal_comparing_all_pairs(spark):
         assert row.kept == (row.component_id == row.vec_id) and row.component_id <= row.vec_id
 
 
+def test_exact_copies_of_vectors_link_with_each_other(spark):
+    # Copies of one vector, one near them, and a pair of copies that is like no other.
+    made = [*((i, [1.0, 0.0, 0.0]) for i in range(5, 10)), (3, [1.0, 0.1, 0.0]), (2, [0.0, 0.0, 2.0]), (1, [0.0, 0.0, 2.0]), (0, [0.0, 1.0, 0.0])]
+    found = near_vectors.link_vectors(spark.createDataFrame(made, "vec_id bigint, embedding array<double>")).collect()
+    assert {x.vec_id: (x.n_links, x.component_id, x.kept) for x in found} == {
+        **{i: (5, 3, False) for i in range(5, 10)}, 3: (5, 3, True), 2: (1, 1, False), 1: (1, 1, True), 0: (0, 0, True)}
+
+
 def test_languages_are_told_apart(spark):
     rng = random.Random(6)
     syllables = {"aa": ["ka", "lo", "mi"], "bb": ["str", "ung", "ich"], "cc": ["eau", "ous", "ais"]}
