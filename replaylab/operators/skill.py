@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from replaylab.functions.flags import seat_label
@@ -95,6 +95,37 @@ def mulligan_rate_by_skill_seat(features: DataFrame, games: DataFrame) -> DataFr
     return skill_counts(features, games, ["on_play"]).select("bucket", "on_play", "games", "mulligan_rate")
 
 
+def keep_advantage_at_equal_skill(features: DataFrame, games: DataFrame) -> DataFrame:
+    """Per seat and land count, what keeping wins over mulliganing among equally strong players.
+
+    Win rates are taken within each bucket that has both kept and mulliganed
+    games, then averaged with the bucket's games as weights, so both sides
+    stand for the same players. Rates are scaled by all joined rows.
+    """
+    kept, gone = F.col("num_mulligans") == 0, F.col("num_mulligans") > 0
+    parts = {"n": F.lit(1), "w": F.col("won"), "kept_n": F.when(kept, 1), "kept_w": F.when(kept, F.col("won")),
+             "gone_n": F.when(gone, 1), "gone_w": F.when(gone, F.col("won"))}
+    left = features.groupBy(*JOIN_KEYS, *GROUP).agg(
+        *[F.coalesce(F.sum(value), F.lit(0)).alias(name) for name, value in parts.items()])
+    right = first_game_facts(games).groupBy(*JOIN_KEYS, F.col("user_game_win_rate_bucket").alias("bucket")).agg(
+        F.count(F.lit(1)).alias("mult"))
+    cells = left.join(right, JOIN_KEYS).groupBy("bucket", *GROUP).agg(
+        *[F.sum(F.col(name) * F.col("mult")).alias(name) for name in parts])
+    # The cells are few: one per bucket, seat and land count.
+    everything = Window.partitionBy()
+    scaled = cells.withColumn("k", F.try_divide(F.lit(0.5) * F.sum("n").over(everything), F.sum("w").over(everything)))
+    both = (F.col("kept_n") > 0) & (F.col("gone_n") > 0)
+
+    def level(wins: str, count: str) -> Column:
+        rate = F.try_divide(F.col(wins).cast("double"), F.col(count)) * F.col("k")
+        return F.try_divide(F.sum(F.when(both, F.col("n") * rate)), F.sum(F.when(both, F.col("n"))))
+
+    return scaled.where(F.col("bucket").isNotNull()).groupBy(*GROUP).agg(
+        F.sum("n").alias("games"), F.coalesce(F.sum(F.when(both, F.col("n"))), F.lit(0)).alias("compared_games"),
+        level("kept_w", "kept_n").alias("winrate_if_keep"), level("gone_w", "gone_n").alias("winrate_if_mulligan"),
+    ).withColumn("keep_advantage", F.col("winrate_if_keep") - F.col("winrate_if_mulligan"))
+
+
 def observed_land_counts(cells: DataFrame, lands: tuple[int, int] = FIT_LANDS) -> DataFrame:
     """Distinct land counts within ``lands`` among the skill cells."""
     return cells.where(F.col("lands").between(*lands)).select("lands").distinct()

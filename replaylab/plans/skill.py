@@ -39,6 +39,12 @@ def run_mulligan_rate_by_skill_seat(spark: SparkSession, root: str) -> DataFrame
     return K.mulligan_rate_by_skill_seat(inputs.features, inputs.games)
 
 
+def run_keep_advantage_at_equal_skill(spark: SparkSession, root: str) -> DataFrame:
+    """Whether keeping beats mulliganing once player strength is held equal."""
+    inputs = ReplayInputs(spark, root)
+    return K.keep_advantage_at_equal_skill(inputs.features, inputs.games)
+
+
 def run_observed_land_counts(spark: SparkSession, root: str) -> DataFrame:
     return K.observed_land_counts(_cells(ReplayInputs(spark, root)))
 

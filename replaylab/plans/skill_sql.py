@@ -122,3 +122,19 @@ SELECT on_play, lands, n_points, slope, intercept, r_squared, avg_mull_rate,
        intercept + slope * 0.7 AS predicted_70, intercept + slope * 0.7 - avg_mull_rate AS diff_from_avg
 FROM fit
 """)
+
+KEEP_ADVANTAGE_AT_EQUAL_SKILL_SQL = _q("""
+SELECT on_play, lands, CAST(sum(n) AS BIGINT) AS games,
+       CAST(coalesce(sum(n) FILTER (WHERE comparable), 0) AS BIGINT) AS compared_games,
+       sum(n * keep_wr) FILTER (WHERE comparable) / sum(n) FILTER (WHERE comparable) AS winrate_if_keep,
+       sum(n * mull_wr) FILTER (WHERE comparable) / sum(n) FILTER (WHERE comparable) AS winrate_if_mulligan,
+       winrate_if_keep - winrate_if_mulligan AS keep_advantage
+FROM (SELECT *, keep_wr IS NOT NULL AND mull_wr IS NOT NULL AS comparable FROM (
+    SELECT on_play, lands, count(*) AS n,
+           avg(won) FILTER (WHERE num_mulligans = 0) * (SELECT 0.5 / avg(won) FROM attached) AS keep_wr,
+           avg(won) FILTER (WHERE num_mulligans > 0) * (SELECT 0.5 / avg(won) FROM attached) AS mull_wr
+    FROM attached WHERE user_game_win_rate_bucket IS NOT NULL
+    GROUP BY on_play, lands, user_game_win_rate_bucket
+))
+GROUP BY on_play, lands
+""")

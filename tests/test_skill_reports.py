@@ -17,6 +17,7 @@ CASES = [
     (P.run_skill_join_audit, S.SKILL_JOIN_AUDIT_SQL),
     (P.run_mulligan_stats_by_skill, S.MULLIGAN_STATS_BY_SKILL_SQL),
     (P.run_mulligan_rate_by_skill_seat, S.MULLIGAN_RATE_BY_SKILL_SEAT_SQL),
+    (P.run_keep_advantage_at_equal_skill, S.KEEP_ADVANTAGE_AT_EQUAL_SKILL_SQL),
     (P.run_observed_land_counts, S.OBSERVED_LAND_COUNTS_SQL),
     (P.run_skill_regression, S.SKILL_REGRESSION_SQL),
     (P.run_ideal_vs_actual, S.IDEAL_VS_ACTUAL_SQL),
