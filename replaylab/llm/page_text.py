@@ -1,9 +1,9 @@
 """The main text of web pages, found by holding each page against its nearest neighbour.
 
 Pages of one site share their menus, notices and other furniture. Within a
-host, each page is paired with the page whose URL path is nearest; their text
-lines are aligned by a longest common subsequence, and lines that both pages
-have are deleted. Where the page itself tells what a line is, by an element
+host, each page is paired with the page whose URL path is nearest and that is
+no near-copy of it; their text lines are aligned by a longest common
+subsequence, and lines that both pages have are deleted. Where the page itself tells what a line is, by an element
 or a class name, that decides: marked furniture goes and the lines of a
 marked article stay, because articles on one site may well share sentences.
 """
@@ -13,10 +13,12 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -139,6 +141,30 @@ def _path_overlap(a: str, b: str) -> int:
     return min(len(a), len(b))
 
 
+# The low bits of a line's key tell its length, the others what it says.
+LENGTH = 0xFFFF
+
+
+class Page(NamedTuple):
+    page: int
+    host: str
+    path: str
+    lines: list[int]
+
+
+def _line_keys(lines: list[str]) -> np.ndarray:
+    keys = pd.util.hash_array(np.array(lines, object), categorize=False).view(np.int64)
+    return keys & ~LENGTH | np.array([min(len(x), LENGTH) for x in lines], np.int64)
+
+
+def _near_copies(a: Page, b: Page) -> bool:
+    """Whether nine tenths of the text of each page also stand in the other."""
+    if a.lines == b.lines:
+        return True
+    one, two = np.array(a.lines, np.int64), np.array(b.lines, np.int64)
+    return all(10 * (x[np.isin(x, y)] & LENGTH).sum() >= 9 * (x & LENGTH).sum() for x, y in ((one, two), (two, one)))
+
+
 def _open_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pages with lines that their markup leaves open, and keys of these lines."""
     for batch in batches:
@@ -147,33 +173,86 @@ def _open_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             lines = [text for text, kind in page_lines(source) if kind == FREE] if source else []
             if lines:
                 rows.append(row)
-                keys.append(pd.util.hash_array(np.array(lines, object), categorize=False).view(np.int64))
+                keys.append(_line_keys(lines))
         taken = batch.take(pa.array(rows, pa.int64()))
         yield pa.RecordBatch.from_arrays([*taken.columns[:3], pa.array(keys, pa.list_(pa.int64()))], ["page", "host", "path", "lines"])
 
 
+def _shared_with_nearest(page: Page, before: Page | None, after: Page | None) -> list[int]:
+    """Places of the lines that a page shares with the nearer of two pages, near-copies of it left aside."""
+    near = [x for x in (before, after) if x and not _near_copies(x, page)]
+    best = max(near, key=lambda x: _path_overlap(x.path, page.path), default=None)
+    return shared_lines(page.lines, best.lines) if best else []
+
+
+PAGE_TYPE = "struct<page:bigint,host:string,path:string,lines:array<bigint>>"
+HELD_TYPE = f"page bigint, shared array<bigint>, task int, run int, own {PAGE_TYPE}, ends array<{PAGE_TYPE}>"
+ARROW_PAGE = pa.struct([("page", pa.int64()), ("host", pa.string()), ("path", pa.string()), ("lines", pa.list_(pa.int64()))])
+ARROW_HELD = pa.schema([("page", pa.int64()), ("shared", pa.list_(pa.int64())), ("task", pa.int32()), ("run", pa.int32()),
+                        ("own", ARROW_PAGE), ("ends", pa.list_(ARROW_PAGE))])
+
+
 def _held_against_nearest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Places of the lines that a page shares with its nearest neighbour, from pages in order of host and path."""
-    def compared(before: tuple | None, now: tuple, after: tuple | None) -> tuple[int, list[int]]:
-        near = [x for x in (before, after) if x and x[1] == now[1]]
-        best = max(near, key=lambda x: _path_overlap(x[2], now[2]), default=None)
-        return now[0], shared_lines(now[3], best[3]) if best else []
+    """Places of the lines that a page shares with its nearest neighbour, from pages in order of host and path.
+
+    Near-copies that follow one another are a run, held against the pages
+    before and after it. The first and the last run of a task may have their
+    neighbour in another task: their pages are passed on as ``own``, with one
+    row of ``ends``: the page before the run, its first and last, the one after.
+    """
+    task = TaskContext.get().partitionId()
+    run: list[Page] = []
+    before, number = None, 0
+
+    def held(after: Page | None, last: bool) -> pa.RecordBatch:
+        if number and not last:
+            rows = [{"page": x.page, "shared": _shared_with_nearest(x, before, after)} for x in run]
+        else:
+            ends = [x and x._asdict() for x in (before, run[0], run[-1], after)]
+            rows = [{"task": task, "run": number, "own": x._asdict()} for x in run] + [{"task": task, "run": number, "ends": ends}]
+        return pa.RecordBatch.from_pylist(rows, ARROW_HELD)
 
-    before = now = None
     for batch in batches:
-        out = []
-        for after in zip(*(x.to_pylist() for x in batch.columns)):
-            if now:
-                out.append(compared(before, now, after))
-            before, now = now, after
-        yield _shared_batch(out)
-    if now:
-        yield _shared_batch([compared(before, now, None)])
+        for now in map(Page, *(x.to_pylist() for x in batch.columns)):
+            beside = bool(run) and run[-1].host == now.host
+            if beside and _near_copies(run[-1], now):
+                run.append(now)
+                continue
+            if run:
+                yield held(now if beside else None, False)
+                before, number = run[-1] if beside else None, number + 1
+            run = [now]
+    if run:
+        yield held(None, True)
 
 
-def _shared_batch(rows: list[tuple[int, list[int]]]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array([x[0] for x in rows], pa.int64()),
-                                       pa.array([x[1] for x in rows], pa.list_(pa.int64()))], ["page", "shared"])
+def _neighbours_of_runs(ends: list[tuple[int, int, list]]) -> dict[tuple[int, int], tuple[Page | None, Page | None]]:
+    """The pages before and after each run at the edge of a task, across all tasks."""
+    runs = [(task, run, [x and Page(*x) for x in pages]) for task, run, pages in sorted(ends, key=lambda x: x[:2])]
+    joints = [(a, b, _near_copies(a[2], b[1])) for (s, _, a), (t, _, b) in zip(runs, runs[1:]) if s != t and a[2].host == b[1].host]
+    for a, b, one_run in joints:
+        b[0] = a[0] if one_run else a[2]
+    for a, b, one_run in reversed(joints):
+        a[3] = b[3] if one_run else b[1]
+    return {(task, run): (pages[0], pages[3]) for task, run, pages in runs}
+
+
+def _shared_lines_of(opened: DataFrame) -> DataFrame:
+    """``page`` and the places of its lines that are ``shared`` with its nearest neighbour on the host."""
+    order = ["host", "path", "page"]
+    held = cut_lineage(opened.sparkSession, opened.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(
+        _held_against_nearest, HELD_TYPE), "held-pages")
+    # At most two rows a task.
+    neighbours = _neighbours_of_runs([tuple(x) for x in held.where("ends is not null").select("task", "run", "ends").collect()])
+
+    def at_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = [(Page(**x["own"]), neighbours[x["task"], x["run"]]) for x in batch.to_pylist()]
+            yield pa.RecordBatch.from_arrays([pa.array([x.page for x, _ in rows], pa.int64()), pa.array(
+                [_shared_with_nearest(x, *beside) for x, beside in rows], pa.list_(pa.int64()))], ["page", "shared"])
+
+    edges = held.where("own is not null").select("task", "run", "own").mapInArrow(at_edges, "page bigint, shared array<bigint>")
+    return held.where("page is not null").select("page", "shared").union(edges).where(F.size("shared") > 0)
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
@@ -181,17 +260,16 @@ def extract_text(pages: DataFrame) -> DataFrame:
 
     A null or empty page has an empty text. Only lines that the markup leaves
     open are held against the nearest page, and only their keys travel.
-    Hosts are spread over many tasks by path, so a page at the edge of a task
-    is held against its neighbour on the other side. Equal pages at one URL
-    count once. A column of ``pages`` named ``text`` is replaced.
+    Hosts are spread over many tasks by path; pages at the edge of a task are
+    held against their neighbours in the next one. A page whose host has only
+    near-copies of it keeps all open lines, as nothing tells its furniture.
+    Equal pages at one URL count once. A column of ``pages`` named ``text`` is replaced.
     """
     spark = pages.sparkSession
     keyed = pages.drop("text").withColumn("page_key", F.xxhash64("url", "html"))
     opened = cut_lineage(spark, keyed.select("page_key", host_of(F.col("url")), path_of(F.col("url")), "html").mapInArrow(
         _open_lines, "page bigint, host string, path string, lines array<bigint>"), "open-lines").dropDuplicates(["page"])
-    order = ["host", "path", "page"]
-    shared = cut_lineage(spark, opened.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(
-        _held_against_nearest, "page bigint, shared array<bigint>").where(F.size("shared") > 0), "shared-lines")
+    shared = cut_lineage(spark, _shared_lines_of(opened), "shared-lines")
 
     @F.pandas_udf("string")
     def text_of(sources: pd.Series, shared_places: pd.Series) -> pd.Series:

@@ -196,3 +196,30 @@ def test_page_texts(spark):
              (5, "http://a.com/y", "<nav>Menu</nav><div class='ad'>Buy</div><article><h1>T</h1><p>Call us<p>x <b>y</b></article><footer>f</footer>")]
     found = page_text.extract_text(spark.createDataFrame(pages, "page_id bigint, url string, html string"))
     assert {r.page_id: r.text for r in found.collect()} == {1: "First & only", 2: "Second", 3: "", 4: "", 5: "T\nCall us\nx y"}
+
+
+def test_copies_of_a_page_keep_their_article(spark):
+    plain = "<div>Welcome to the site</div><div>{}</div><div>{}</div><div>Call us</div>"
+    story, seen = "The river rose for three days and then fell again." + " Nobody had seen it so high." * 4, "Seen {} times"
+    pages = [(1, "http://a.com/x/1", plain.format(story, "End")), (2, "https://a.com/x/1", plain.format(story, "End")),
+             (3, "http://a.com/x/1?from=mail", plain.format(story, seen.format(7))), (4, "http://a.com/x/2", plain.format("Stones for sale", "Ask")),
+             (5, "http://b.com/1", plain.format(story, "End")), (6, "http://b.com/1?print", plain.format(story, "End"))]
+    found = page_text.extract_text(spark.createDataFrame(pages, "page_id bigint, url string, html string"))
+    whole = "\n".join(["Welcome to the site", story, "End", "Call us"])
+    assert {r.page_id: r.text for r in found.collect()} == {
+        1: f"{story}\nEnd", 2: f"{story}\nEnd", 3: f"{story}\nSeen 7 times",
+        4: "Stones for sale\nAsk", 5: whole, 6: whole}
+
+
+def test_pages_meet_across_tasks(spark):
+    plain = "<div>Welcome to the site</div><div>{}</div><div>Call us</div>"
+    # Pages 3 to 5 are copies. With a task for almost every page, all neighbours are in other tasks.
+    words = ["First of all", "Second to none", *["Third time lucky"] * 3, "Fourth and last"]
+    pages = [(i, f"http://a.com/{i}", plain.format(x)) for i, x in enumerate(words)]
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        found = page_text.extract_text(spark.createDataFrame(pages, "page_id bigint, url string, html string")).collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert {r.page_id: r.text for r in found} == dict(enumerate(words))
