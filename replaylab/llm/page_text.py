@@ -47,13 +47,23 @@ MARKS = {"ad", "ads", "advert", "advertisement", "advertising", "adverts", "aler
 FREE, KEPT, DROPPED = 0, 1, 2
 
 
+def _names(attributes: str) -> str:
+    return " ".join(a or b or c for a, b, c in NAMES.findall(attributes)).lower() if "=" in attributes else ""
+
+
 def _is_furniture(name: str, attributes: str, in_article: bool) -> bool:
     if name in FURNITURE or name == "header" and not in_article:
         return True
-    if name in ("html", "body") or "=" not in attributes:
+    if name in ("html", "body"):
         return False
-    found = " ".join(a or b or c for a, b, c in NAMES.findall(attributes)).lower()
-    return not MARKS.isdisjoint(NAME_WORDS.findall(found))
+    # Longer names of an article tell its category or settings, such as "category-notices" or "comments-open".
+    found = _names(attributes)
+    return not MARKS.isdisjoint(found.split() if name in ARTICLES else NAME_WORDS.findall(found))
+
+
+def _ends_furniture(name: str, attributes: str) -> bool:
+    """Whether an element that opens in furniture is an article, and no single comment such as "comment-body"."""
+    return name in ARTICLES and "comment" not in NAME_WORDS.findall(_names(attributes))
 
 
 def page_lines(source: str) -> list[tuple[str, int]]:
@@ -88,7 +98,7 @@ def page_lines(source: str) -> list[tuple[str, int]]:
             if name in ("br", "hr"):
                 parts.append(" ")
             continue
-        if furniture and name != furniture and not (name in ARTICLES and not closing and not articles):
+        if furniture and name != furniture and (closing or articles or not _ends_furniture(name, tag[3])):
             continue
         close_block()
         if furniture and name == furniture:

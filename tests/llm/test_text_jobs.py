@@ -223,3 +223,11 @@ def test_pages_meet_across_tasks(spark):
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", adaptive)
     assert {r.page_id: r.text for r in found} == dict(enumerate(words))
+
+
+def test_names_of_articles_do_not_drop_them():
+    for names in ("post category-notices", "post comments-open", "post tag-social-media"):
+        assert page_text.page_lines(f"<div>Menu</div><article class='{names}'><p>Story</p></article>") == [("Story", page_text.KEPT)]
+    # Comments are articles of their own on many sites.
+    comments = "<div id='comments'><article class='comment-body'>Nice</article></div><article class='comment even'>Thanks</article>"
+    assert page_text.page_lines(f"<main><p>Story</p></main>{comments}") == [("Story", page_text.KEPT)]
