@@ -1,7 +1,7 @@
 """Finding license notices in texts by ordered signature rules, in Spark expressions alone.
 
-A rule is a regular expression with a keyword: only texts that contain the
-keyword run the expression. A detection that lies within the place of one
+A rule is a regular expression with an opening and a word that stand in every
+match of it: only texts that have both run the expression. A detection that lies within the place of one
 with a higher priority, or within a longer one of the same priority, is
 dropped, so that "GNU Lesser General Public License" is not also a plain GPL.
 """
@@ -22,102 +22,112 @@ WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]"
 # Phrases whose words must stand one after another, and their labels.
 PHRASES = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}
 
-# Label, keyword, and how the license is named in running text.
+# Label, a word or part of one that every such name has, and how the license is named in running text.
 LICENSES = [
-    ("0bsd", "0bsd", r"(?:bsd zero clause|zero-clause bsd|0bsd)"),
-    ("afl", "academic free", r"academic free"),
+    ("0bsd", "bsd", r"(?:bsd zero clause|zero-clause bsd|0bsd)"),
+    ("afl", "academic", r"academic free"),
     ("agpl", "affero", r"(?:gnu )?affero general public"),
     ("apache", "apache", r"apache(?: software)?"),
-    ("apsl", "apple public", r"apple public source"),
+    ("apsl", "apple", r"apple public source"),
     ("artistic", "artistic", r"(?:perl )?artistic"),
     ("beerware", "beer", r"beer-?ware"),
     ("bsd", "bsd", r"(?:(?:new|modified|simplified|revised|original|[234]-clause) )?bsd(?: [234]-clause)?"),
     ("bsl", "boost", r"boost software"),
-    ("busl", "business source", r"business source"),
-    ("cc-by", "creative commons attribution", r"creative commons attribution"),
+    ("busl", "business", r"business source"),
+    ("cc-by", "attribution", r"creative commons attribution"),
     ("cc-by-nc", "noncommercial", r"creative commons attribution-noncommercial"),
     ("cc-by-nc-nd", "noderiv", r"creative commons attribution-noncommercial-noderiv(?:ative)?s"),
     ("cc-by-nc-sa", "sharealike", r"creative commons attribution-noncommercial-sharealike"),
     ("cc-by-nd", "noderiv", r"creative commons attribution-noderiv(?:ative)?s"),
     ("cc-by-sa", "sharealike", r"creative commons attribution-sharealike"),
-    ("cc0", "cc0", r"(?:creative commons zero|cc0)"),
-    ("cddl", "common development", r"common development and distribution"),
+    ("cc0", "cc0", r"cc0"),
+    ("cc0", "zero", r"creative commons zero"),
+    ("cddl", "development", r"common development and distribution"),
     ("cecill", "cecill", r"cecill"),
-    ("cpal", "common public attribution", r"common public attribution"),
-    ("cpl", "common public", r"common public"),
-    ("ecl", "educational community", r"educational community"),
+    ("cpal", "attribution", r"common public attribution"),
+    ("cpl", "common", r"common public"),
+    ("ecl", "educational", r"educational community"),
     ("epl", "eclipse", r"eclipse public"),
-    ("eupl", "european union public", r"european union public"),
-    ("gfdl", "free documentation", r"(?:gnu )?free documentation"),
-    ("gpl", "general public", r"(?:gnu )?general public"),
-    ("hpnd", "historical permission", r"historical permission notice and disclaimer"),
-    ("ipl", "ibm public", r"ibm public"),
+    ("eupl", "european", r"european union public"),
+    ("gfdl", "documentation", r"(?:gnu )?free documentation"),
+    ("gpl", "general", r"(?:gnu )?general public"),
+    ("hpnd", "historical", r"historical permission notice and disclaimer"),
+    ("ipl", "ibm", r"ibm public"),
     ("isc", "isc", r"isc"),
-    ("lgpl", "lesser general", r"(?:gnu )?lesser general public"),
-    ("lgpl", "library general", r"(?:gnu )?library general public"),
-    ("lppl", "latex project", r"latex project public"),
-    ("mit", "mit", r"(?:mit|expat)"),
+    ("lgpl", "lesser", r"(?:gnu )?lesser general public"),
+    ("lgpl", "library", r"(?:gnu )?library general public"),
+    ("lppl", "latex", r"latex project public"),
+    ("mit", "mit", r"mit"),
+    ("mit", "expat", r"expat"),
     ("mpl", "mozilla", r"mozilla public"),
-    ("ms-pl", "microsoft public", r"microsoft public"),
-    ("ms-rl", "microsoft reciprocal", r"microsoft reciprocal"),
+    ("ms-pl", "microsoft", r"microsoft public"),
+    ("ms-rl", "reciprocal", r"microsoft reciprocal"),
     ("mulan", "mulan", r"mulan (?:psl|permissive software)"),
     ("ncsa", "ncsa", r"(?:university of illinois/)?ncsa open source"),
-    ("odbl", "open database", r"open database"),
-    ("odc-by", "open data commons", r"open data commons attribution"),
-    ("ofl", "open font", r"(?:sil )?open font"),
+    ("odbl", "database", r"open database"),
+    ("odc-by", "commons", r"open data commons attribution"),
+    ("ofl", "font", r"(?:sil )?open font"),
     ("openssl", "openssl", r"openssl"),
-    ("osl", "open software", r"open software"),
+    ("osl", "software", r"open software"),
     ("php", "php", r"php"),
     ("postgresql", "postgresql", r"postgresql"),
-    ("psf", "python software", r"python software foundation"),
-    ("qpl", "q public", r"q public"),
+    ("psf", "python", r"python software foundation"),
+    ("qpl", "public", r"q public"),
     ("ruby", "ruby", r"ruby"),
-    ("sspl", "server side", r"server side public"),
+    ("sspl", "server", r"server side public"),
     ("unlicense", "unlicense", r"unlicense"),
-    ("upl", "universal permissive", r"universal permissive"),
+    ("upl", "universal", r"universal permissive"),
     ("vim", "vim", r"vim"),
     ("w3c", "w3c", r"w3c software(?: notice and)?"),
-    ("wtfpl", "wtfpl", r"(?:wtfpl|do what the fuck you want to public)"),
+    ("wtfpl", "wtfpl", r"wtfpl"),
+    ("wtfpl", "what", r"do what the fuck you want to public"),
     ("zlib", "zlib", r"zlib(?:/libpng)?"),
     ("zpl", "zope", r"zope public"),
 ]
-# How names stand in notices: the way, its priority and certainty.
+# Openings: what every match of a rule contains, as a word or an expression.
+UNDER = r"(?:licen[sc]ed|released|distributed|available|published|provided)\s+under\s"
+CC_BY = f"cc{GAP}+by"
+# How names stand in notices: the opening, the way, its priority and certainty.
 WAYS = [
-    (r"\b(?:licen[sc]ed|released|distributed|available|published|provided)\s+under\s+(?:the\s+)?(?:terms\s+of\s+)?(?:the\s+)?{}\b(?:\s+licen[sc]e)?", 3, 0.95),
-    (r"\bsubject\s+to\s+(?:the\s+)?(?:terms\s+of\s+)?(?:the\s+)?{}\s+licen[sc]e\b", 3, 0.9),
-    (r"\b{}\s+licen[sc]e,?\s+v(?:ersion|\.)?\s*\d+(?:\.\d+)*", 2, 0.9),
-    (r"\b{}\s+licen[sc]e\b", 2, 0.8),
+    (UNDER, rf"\b{UNDER}+(?:the\s+)?(?:terms\s+of\s+)?(?:the\s+)?{{}}\b(?:\s+licen[sc]e)?", 3, 0.95),
+    ("licen", r"\bsubject\s+to\s+(?:the\s+)?(?:terms\s+of\s+)?(?:the\s+)?{}\s+licen[sc]e\b", 3, 0.9),
+    ("licen", r"\b{}\s+licen[sc]e,?\s+v(?:ersion|\.)?\s*\d+(?:\.\d+)*", 2, 0.9),
+    ("licen", r"\b{}\s+licen[sc]e\b", 2, 0.8),
 ]
-# Notices that follow no common form: label, keyword, expression, priority and certainty.
+# Notices that follow no common form: label, opening, expression, priority and certainty.
 OWN_FORMS = [
-    ("all-rights-reserved", "all rights reserved", r"\ball\s+rights\s+reserved\b", 1, 0.5),
-    ("apache", "apache.org/licenses", r"apache\.org/licenses/license-\d\.\d", 3, 0.95),
-    ("bsd", "redistribution and use", r"redistribution\s+and\s+use\s+in\s+source\s+and\s+binary\s+forms", 2, 0.9),
-    ("cc-by", "cc by", r"\bcc by\b(?!-)(?:\s+\d\.\d)?", 2, 0.85),
-    ("cc-by-nc", "cc by-nc", r"\bcc by-nc\b(?!-)(?:\s+\d\.\d)?", 3, 0.9),
-    ("cc-by-nc-nd", "cc by-nc-nd", r"\bcc by-nc-nd\b(?:\s+\d\.\d)?", 3, 0.9),
-    ("cc-by-nc-sa", "cc by-nc-sa", r"\bcc by-nc-sa\b(?:\s+\d\.\d)?", 3, 0.9),
-    ("cc-by-nd", "cc by-nd", r"\bcc by-nd\b(?:\s+\d\.\d)?", 3, 0.9),
-    ("cc-by-sa", "cc by-sa", r"\bcc by-sa\b(?:\s+\d\.\d)?", 3, 0.9),
-    ("gpl", "gnu.org/licenses", r"gnu\.org/licenses/gpl", 3, 0.95),
-    ("isc", "permission to use, copy", r"permission\s+to\s+use,\s+copy,\s+modify,\s+and(?:/or)?\s+distribute", 2, 0.85),
-    ("mit", "permission is hereby granted", r"permission\s+is\s+hereby\s+granted,\s+free\s+of\s+charge", 2, 0.9),
-    ("public-domain", "public domain", r"\b(?:in|into|to)\s+the\s+public\s+domain\b", 1, 0.6),
+    ("all-rights-reserved", "reserved", r"\ball\s+rights\s+reserved\b", 1, 0.5),
+    ("apache", "licen", r"apache\.org/licenses/license-\d\.\d", 3, 0.95),
+    ("bsd", "redistribution", r"redistribution\s+and\s+use\s+in\s+source\s+and\s+binary\s+forms", 2, 0.9),
+    ("cc-by", CC_BY, r"\bcc\s+by\b(?!-)(?:\s+\d\.\d)?", 2, 0.85),
+    ("cc-by-nc", CC_BY, r"\bcc\s+by-nc\b(?!-)(?:\s+\d\.\d)?", 3, 0.9),
+    ("cc-by-nc-nd", CC_BY, r"\bcc\s+by-nc-nd\b(?:\s+\d\.\d)?", 3, 0.9),
+    ("cc-by-nc-sa", CC_BY, r"\bcc\s+by-nc-sa\b(?:\s+\d\.\d)?", 3, 0.9),
+    ("cc-by-nd", CC_BY, r"\bcc\s+by-nd\b(?:\s+\d\.\d)?", 3, 0.9),
+    ("cc-by-sa", CC_BY, r"\bcc\s+by-sa\b(?:\s+\d\.\d)?", 3, 0.9),
+    ("gpl", "licen", r"gnu\.org/licenses/gpl", 3, 0.95),
+    ("isc", "permission", r"permission\s+to\s+use,\s+copy,\s+modify,\s+and(?:/or)?\s+distribute", 2, 0.85),
+    ("mit", "permission", r"permission\s+is\s+hereby\s+granted,\s+free\s+of\s+charge", 2, 0.9),
+    ("public-domain", "domain", r"\b(?:in|into|to)\s+the\s+public\s+domain\b", 1, 0.6),
 ]
-# Every notice has one of these, so most texts are passed over by a few plain searches.
-ANY_KEYWORD = ["license", "licence", "all rights reserved", "redistribution", "cc by", "permission", "public domain"]
 
+RULE_TYPE = "array<struct<word:string,rules:array<struct<label:string,regex:string,priority:int,certainty:double>>>>"
 
-RULE_FIELDS = ["label", "keyword", "regex", "priority", "certainty"]
-RULE_TYPE = "array<struct<label:string,keyword:string,regex:string,priority:int,certainty:double>>"
 
+def signature_rules() -> dict[str, dict[str, list[dict]]]:
+    """All rules by opening and word: label, regular expression, priority and certainty."""
+    forms = [(opening, word, label, way.format("(?:" + name.replace(" ", r"\s+") + ")"), priority, certainty)
+             for label, word, name in LICENSES for opening, way, priority, certainty in WAYS]
+    tags = [("licen", "spdx", label, rf"spdx-license-identifier:\s*{label}\b(?:-[\d.]+)?", 4, 1.0) for label in sorted({x[0] for x in LICENSES})]
+    own = [(opening, "", label, *rest) for label, opening, *rest in OWN_FORMS]
+    rules: dict[str, dict[str, list[dict]]] = {}
+    for opening, word, *rule in [*forms, *tags, *own]:
+        rules.setdefault(opening, {}).setdefault(word, []).append(dict(zip(("label", "regex", "priority", "certainty"), rule)))
+    return rules
 
-def signature_rules() -> list[tuple[str, str, str, int, float]]:
-    """All rules: label, keyword, regular expression, priority and certainty."""
-    forms = [(label, keyword, way.format("(?:" + name.replace(" ", r"\s+") + ")"), priority, certainty)
-             for label, keyword, name in LICENSES for way, priority, certainty in WAYS]
-    tags = [(label, "spdx", rf"spdx-license-identifier:\s*{label}\b(?:-[\d.]+)?", 4, 1.0) for label in sorted({x[0] for x in LICENSES})]
-    return [*forms, *tags, *OWN_FORMS]
+
+def _has(text: Column, opening: str) -> Column:
+    return F.contains(text, F.lit(opening)) if opening.isalpha() else text.rlike(opening)
 
 
 def phrase_regex(phrase: str) -> str:
@@ -160,14 +170,18 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     # Lower-casing letters beyond A-Z too changes no word boundary and makes none of the phrases.
     rows = docs.withColumns({"n_words": word_count(text), "lowered": F.lower(text)})
-    named = reduce(or_, [F.contains("lowered", F.lit(x)) for x in ANY_KEYWORD])
-    named |= F.contains("lowered", F.lit("cc")) & F.col("lowered").rlike(f"cc{GAP}+by")
-    rows = rows.withColumn("lowered", F.when(named, F.col("lowered")))
+    signatures = signature_rules()
+    # The phrases have an opening too, so most texts are passed over by a few plain searches.
+    rows = rows.withColumn("lowered", F.when(reduce(or_, [_has(F.col("lowered"), x) for x in signatures]), F.col("lowered")))
     phrases = F.flatten(F.array(*[_labelled(places(F.col("lowered"), F.lit(phrase_regex(phrase))), label)
                                   for phrase, label in PHRASES.items()]))
-    rules = F.from_json(F.lit(json.dumps([dict(zip(RULE_FIELDS, rule)) for rule in signature_rules()])), RULE_TYPE)
-    tried = F.filter(rules, lambda rule: F.contains(F.col("lowered"), rule["keyword"]))
-    notices = F.flatten(F.transform(tried, lambda rule: F.transform(places(F.col("lowered"), rule["regex"]), lambda x: F.struct(
+
+    def tried(opening: str) -> Column:
+        by_word = F.from_json(F.lit(json.dumps([{"word": word, "rules": rules} for word, rules in signatures[opening].items()])), RULE_TYPE)
+        found = F.filter(by_word, lambda x: F.contains(F.col("lowered"), x["word"]))
+        return F.when(_has(F.col("lowered"), opening), F.flatten(F.transform(found, lambda x: x["rules"]))).otherwise(F.array())
+
+    notices = F.flatten(F.transform(F.concat(*map(tried, signatures)), lambda rule: F.transform(places(F.col("lowered"), rule["regex"]), lambda x: F.struct(
         rule["label"].alias("label"), x["start"].alias("start"), x["end"].alias("end"),
         rule["priority"].alias("priority"), rule["certainty"].alias("certainty")))))
 

@@ -181,6 +181,15 @@ def test_licenses(spark):
     assert licenses.license_summary(lesser).first().labels == "lgpl"
 
 
+def test_every_license_rule_is_tried(spark):
+    texts = {"Released under CC0": "cc0", "Published under Apache 2.0": "apache", "GNU Lesser\nGeneral Public License": "lgpl",
+             "All rights\nreserved": "all-rights-reserved", "The Expat License": "mit", "BSD Zero Clause License": "0bsd",
+             "Creative  Commons Zero License": "cc0", "in the public\ndomain": "public-domain", "CC\tBY-SA 4.0": "cc-by,cc-by-sa",
+             "Rights of way under the bridge": ""}
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    assert {r.doc_id: r.labels for r in licenses.license_summary(frame).collect()} == dict(enumerate(texts.values()))
+
+
 def test_url_rules(spark):
     rules = [url_rules.Rule("allow", "org/"), url_rules.Rule("block", "site.org/a/1")]
     urls = {"http://X.Site.ORG/a/12?q": ("x.site.org", "/a/12", "site.org/a/1", "block"), "https://org/": ("org", "/", "org/", "allow"),
