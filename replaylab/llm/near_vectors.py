@@ -5,6 +5,10 @@ transform applied, three times over); its hash is the axis it then lies
 closest to. Several hashes make a bucket, and a vector also goes into the
 buckets in which one hash is replaced by its second-best axis. Vectors that
 meet in a bucket are compared by their exact cosine.
+
+Longer vectors get more tables of buckets, so that about 2 in 100,000 pairs
+with a cosine of 0.9 don't meet (estimated from random pairs of 8 to 1,024
+dimensions). Closer pairs are missed less often, and lower limits miss more.
 """
 
 from __future__ import annotations
@@ -22,7 +26,7 @@ from replaylab.llm.components import EDGE_TYPE, Forest, components, edge_batch
 from replaylab.llm.pieces import scatter_bits
 from replaylab.sources.sinks import cut_lineage
 
-TABLES, HASHES = 10, 3
+HASHES = 3
 MAX_MEMBERS = 2_000
 
 
@@ -36,19 +40,25 @@ def hadamard(rows: np.ndarray) -> np.ndarray:
     return rows
 
 
+def table_count(size: int) -> int:
+    """Tables for vectors of ``size`` dimensions, a power of two: 20 for 64, 26 for 128, 44 for 1,024."""
+    doublings = size.bit_length() - 1
+    return max(10, 4 * doublings - 4, 6 * doublings - 16)
+
+
 @lru_cache(maxsize=4)
 def _signs(size: int, tables: int, hashes: int) -> np.ndarray:
     return np.random.default_rng(size).choice([-1.0, 1.0], (tables, hashes, 3, size))
 
 
-def bucket_keys(vectors: np.ndarray, tables: int = TABLES, hashes: int = HASHES) -> np.ndarray:
+def bucket_keys(vectors: np.ndarray, hashes: int = HASHES) -> np.ndarray:
     """For each vector, the keys of its buckets: per table its own and one per second-best axis."""
     dims = vectors.shape[1]
     size = 1 << max(1, (dims - 1).bit_length())
     padded = np.zeros((len(vectors), size))
     padded[:, :dims] = vectors
     keys = []
-    for table, flips in enumerate(_signs(size, tables, hashes)):
+    for table, flips in enumerate(_signs(size, table_count(size), hashes)):
         best, second = [], []
         for rounds in flips:
             turned = padded
@@ -107,6 +117,8 @@ def link_vectors(vectors: DataFrame, min_cosine: float = 0.9) -> DataFrame:
     ``kept`` marks it. Vectors that are null, empty or zero, or hold nulls or
     non-finite numbers, link with nothing; vectors of different lengths don't
     link. Rows repeated whole are one vector, each with its row in the result.
+    Of pairs with a cosine of just 0.9, about 2 in 100,000 don't meet in a
+    bucket; such a pair is missed unless other links connect it.
     """
     spark = vectors.sparkSession
     usable = F.forall("v", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < F.lit(float("inf")))) & F.exists("v", lambda x: x != 0)

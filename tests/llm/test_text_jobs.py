@@ -151,6 +151,17 @@ def test_near_vectors_equal_comparing_all_pairs(spark):
         assert row.kept == (row.component_id == row.vec_id) and row.component_id <= row.vec_id
 
 
+@pytest.mark.parametrize("dims", [64, 256])
+def test_vectors_at_the_limit_share_a_bucket(dims):
+    rng = np.random.default_rng(7)
+    a, b = rng.normal(size=(2, 2_000, dims))
+    a /= np.linalg.norm(a, axis=1, keepdims=True)
+    b -= (a * b).sum(axis=1, keepdims=True) * a
+    b = 0.9 * a + np.sqrt(1 - 0.9 ** 2) * b / np.linalg.norm(b, axis=1, keepdims=True)
+    keys, others = near_vectors.bucket_keys(a), near_vectors.bucket_keys(b)
+    assert all(np.intersect1d(x, y).size for x, y in zip(keys, others))
+
+
 def test_exact_copies_of_vectors_link_with_each_other(spark):
     # Copies of one vector, one near them, and a pair of copies that is like no other.
     made = [*((i, [1.0, 0.0, 0.0]) for i in range(5, 10)), (3, [1.0, 0.1, 0.0]), (2, [0.0, 0.0, 2.0]), (1, [0.0, 0.0, 2.0]), (0, [0.0, 1.0, 0.0])]
