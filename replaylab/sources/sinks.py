@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -55,12 +55,13 @@ def write_reports(spark: SparkSession, reports: Mapping[str, DataFrame], out_dir
     return spark.createDataFrame(written, WRITTEN_SCHEMA)
 
 
-def cut_lineage(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+def cut_lineage(spark: SparkSession, df: DataFrame, name: str, by: Sequence[str] = ()) -> DataFrame:
     """Materialise a DataFrame as a Parquet table in the shared folder and read it back.
 
     Used between stages of a long study so that a lost executor recomputes
-    from the written table, not from the raw uploads.
+    from the written table, not from the raw uploads. Filters on the columns
+    in ``by`` later read only the files they need.
     """
     path = os.path.join(shared_dir(spark), "stages", f"{name}-{uuid.uuid4().hex}")
-    df.write.parquet(path)
-    return spark.read.parquet(path)
+    df.write.partitionBy(*by).parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
