@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from replaylab.llm import (
-    bpe_tree, decontaminate, languages, licenses, near_vectors, page_text, set_join, token_counts, token_files, url_rules)
+    bpe_tree, centroids, decontaminate, languages, licenses, line_runs, near_vectors, page_text, resampling, set_join, token_counts,
+    token_files, url_rules)
 from replaylab.llm.shipping import ship_library
 from replaylab.sources.sinks import new_run_dir
 from replaylab.sources.tables import table_path
@@ -94,3 +95,25 @@ def bpe_digests(spark: SparkSession, folder: str) -> DataFrame:
 def unigram_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, its pre-tokens and its tokens under a unigram segmentation."""
     return token_counts.count_tokens(read_table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.tiktoken"))
+
+
+def lines_once(spark: SparkSession, folder: str) -> DataFrame:
+    """Drop lines that five or more documents hold from all but the last of them; list counts and a checksum of what stays."""
+    docs = spark.read.parquet(table_path(folder, "documents")).select("doc_id", "text")
+    return line_runs.drop_common_lines(docs, min_chars=40, min_docs=5).select(
+        "doc_id", "n_lines", "n_dropped", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Per embedding its cluster, with how close-knit that cluster and all of them are."""
+    members, clusters = centroids.cluster_vectors(read_table(spark, folder, "embeddings"), size=64, clusters=16, rounds=3)
+    totals = clusters.select("cluster", F.col("inertia").alias("cluster_inertia"), F.sum("inertia").over(Window.partitionBy()).alias("inertia"),
+                             F.sha2(F.array_join("centroid", ",").cast("binary"), 256).alias("centroid_sha256"))
+    return members.join(F.broadcast(totals), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Draw a tenth of the documents, weighted by how much their words are those of the benchmark."""
+    drawn = resampling.resample(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"), percent=10)
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
