@@ -101,19 +101,17 @@ def overall_win_rate(counts: DataFrame) -> DataFrame:
     return rescale_factors(counts)
 
 
-def _scaled_winrate(cond: Column | None = None) -> Column:
-    if cond is None:
-        return _rate(F.sum("wins"), F.sum("games")) * F.first("_k")
+def _scaled_winrate(cond: Column) -> Column:
     return _rate(_sum_if(cond, "wins"), _sum_if(cond, "games")) * F.first("_k")
 
 
 def scaled_cohort(counts: DataFrame, cohort: Column, keys: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Games and scaled win rate of the rows in ``cohort``, per ``by`` and ``keys``."""
-    base = with_k(counts, counts, by).where(cohort)
-    return base.groupBy(*by, *keys).agg(
-        F.sum("games").cast("bigint").alias("games"),
-        _scaled_winrate().alias("winrate"),
-    )
+    # The cohort's condition is inside the sums, so that they and the factor come from the same pass.
+    return with_k(counts, counts, by).groupBy(*by, *keys).agg(
+        _sum_if(cohort, "games").cast("bigint").alias("games"),
+        _scaled_winrate(cohort).alias("winrate"),
+    ).where("games is not null")
 
 
 def mulligan_win_rate_by_seat(counts: DataFrame) -> DataFrame:

@@ -52,6 +52,15 @@ def promoted_lands(raw: Column, has_finder: Column) -> Column:
     return F.when((raw == 2) & has_finder, F.lit(3)).otherwise(raw)
 
 
+def with_decision_flags(games: DataFrame) -> DataFrame:
+    """Add whether the first hand was kept, and whether the player and the opponent mulliganed."""
+    return games.withColumns({
+        "kept_7": F.col("num_mulligans") == 0,
+        "player_mulligan": F.col("num_mulligans") > 0,
+        "opp_mulligan": F.col("opp_num_mulligans") > 0,
+    })
+
+
 def with_hand_features(games: DataFrame, sets: CardSets, promote: bool = True) -> DataFrame:
     """Add first-hand land counts, promotion, kept-hand lands and decision flags."""
     raw = count_members(HAND_COLUMNS[0], sets.land_ids).cast("int")
@@ -61,12 +70,9 @@ def with_hand_features(games: DataFrame, sets: CardSets, promote: bool = True) -
         "has_finder": finder,
     })
     lands = promoted_lands(F.col("hand1_lands_raw"), F.col("has_finder")) if promote else F.col("hand1_lands_raw")
-    return out.withColumns({
+    return with_decision_flags(out).withColumns({
         "lands": lands.cast("int"),
         "kept_lands": count_members(kept_hand(F.col("num_mulligans")), sets.land_ids).cast("int"),
-        "kept_7": F.col("num_mulligans") == 0,
-        "player_mulligan": F.col("num_mulligans") > 0,
-        "opp_mulligan": F.col("opp_num_mulligans") > 0,
     }).withColumn("promoted", F.col("lands") != F.col("hand1_lands_raw"))
 
 

@@ -6,12 +6,15 @@ from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from replaylab.operators.decisions import decision_counts
-from replaylab.operators.features import first_games, game_features
+from replaylab.operators.features import first_games, game_features, with_decision_flags
 from replaylab.operators.lookups import CardSets, card_sets
-from replaylab.sources.replays import IngestResult, games_ingest, ingest_replays, keep_names
 from replaylab.session import tune_session
+from replaylab.sources.replays import (
+    IngestResult, accepted_replays, games_ingest, ingest_replays, keep_names, replay_manifest)
+from replaylab.sources.sinks import write_reports
 from replaylab.sources.tables import Tables
 
 
@@ -40,6 +43,17 @@ class ReplayInputs:
     def ingest(self) -> IngestResult:
         return ingest_replays(self.tables.replays, self.tables.replay_files, keep=self.keep)
 
+    def write_ingested(self, out_dir: str) -> None:
+        """Write the upload manifest and the accepted rows under ``out_dir``; all else is then built from these.
+
+        The uploads are read once to be checked and once to be written, however
+        many reports follow.
+        """
+        write_reports(self.spark, {"replay_file_manifest": replay_manifest(self.tables.replays, self.tables.replay_files)}, out_dir)
+        manifest = self.spark.read.parquet(f"{out_dir}/replay_file_manifest")
+        write_reports(self.spark, {"replays": accepted_replays(self.tables.replays, manifest, self.keep)}, out_dir)
+        self.ingest = IngestResult(accepted=self.spark.read.parquet(f"{out_dir}/replays"), manifest=manifest)
+
     @property
     def accepted(self) -> DataFrame:
         return self.ingest.accepted
@@ -56,6 +70,10 @@ class ReplayInputs:
     def features(self) -> DataFrame:
         return game_features(self.accepted, self.sets, keep=keep_names(self.keep))
 
+    def seat_counts(self) -> DataFrame:
+        """Decision counts without land counts, for which no card needs to be looked up."""
+        return decision_counts(with_decision_flags(self.first_games).withColumn("lands", F.lit(None).cast("int")))
+
     def counts(self, by: Sequence[str] = ()) -> DataFrame:
         return decision_counts(self.features, by)
 

@@ -85,13 +85,14 @@ def run_flood_spread(spark: SparkSession, root: str) -> DataFrame:
 def run_draws_and_flood_analysis(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """The whole draws study, without land-finder promotion.
 
-    Writes the upload manifest, the study's cells and the lands-seen,
-    third-land and on-curve tables to ``out_dir``; returns the flood table.
+    Writes the upload manifest, the accepted rows, the study's cells and the
+    lands-seen, third-land and on-curve tables to ``out_dir``; returns the
+    flood table.
     """
     out_dir = out_dir or new_run_dir(spark, "draws_and_flood_analysis")
     inputs = ReplayInputs(spark, root)
-    write_reports(spark, {"replay_file_manifest": inputs.ingest.manifest,
-                          "draw_cells": study_cells(inputs, promote=False)}, out_dir)
+    inputs.write_ingested(out_dir)
+    write_reports(spark, {"draw_cells": study_cells(inputs, promote=False)}, out_dir)
     cells = spark.read.parquet(f"{out_dir}/draw_cells")
     base = min(W.STUDY_TURNS)
     write_reports(spark, {
@@ -106,13 +107,13 @@ def run_draws_and_flood_analysis(spark: SparkSession, root: str, out_dir: str |
 def run_missed_land_analysis(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """The late-third-land study, with land finders counted as a third land.
 
-    Writes the upload manifest, the promotion audit and the on-curve table to
-    ``out_dir``; returns the win rate by third-land turn.
+    Writes the upload manifest, the accepted rows, the promotion audit and the
+    on-curve table to ``out_dir``; returns the win rate by third-land turn.
     """
     out_dir = out_dir or new_run_dir(spark, "missed_land_analysis")
     inputs = ReplayInputs(spark, root)
-    write_reports(spark, {"replay_file_manifest": inputs.ingest.manifest,
-                          "promotion_audit": promotion_audit(file_decision_counts(inputs.features)),
+    inputs.write_ingested(out_dir)
+    write_reports(spark, {"promotion_audit": promotion_audit(file_decision_counts(inputs.features)),
                           "draw_cells": study_cells(inputs, promote=True, turns=(3,))}, out_dir)
     cells = spark.read.parquet(f"{out_dir}/draw_cells")
     write_reports(spark, {

@@ -10,9 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from replaylab.columns import INGESTED_COLUMNS
+from replaylab.plans.context import ReplayInputs
 from replaylab.sources import cards as C
-from replaylab.sources.replays import games_ingest, ingest_replays, replay_manifest
+from replaylab.sources.replays import games_ingest, replay_manifest
 from replaylab.sources.sinks import new_run_dir, write_reports
 from replaylab.sources.tables import Tables
 
@@ -20,11 +20,9 @@ from replaylab.sources.tables import Tables
 def run_replay_ingest(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Validate every upload, write the manifest and the accepted rows; return the accepted table."""
     out_dir = out_dir or new_run_dir(spark, "replay_ingest")
-    t = Tables(spark, root)
-    result = ingest_replays(t.replays, t.replay_files)
-    write_reports(spark, {"replay_file_manifest": result.manifest,
-                          "replays": result.accepted.select(*INGESTED_COLUMNS)}, out_dir)
-    return spark.read.parquet(f"{out_dir}/replays")
+    inputs = ReplayInputs(spark, root)
+    inputs.write_ingested(out_dir)
+    return inputs.accepted
 
 
 def run_replay_file_manifest(spark: SparkSession, root: str) -> DataFrame:

@@ -16,7 +16,7 @@ from replaylab.operators import decisions as D
 from replaylab.operators import fits
 from replaylab.operators.features import hand_land_counts
 from replaylab.plans.context import HAND1_TEXT, ReplayInputs
-from replaylab.sources.sinks import cut_lineage, new_run_dir, write_reports
+from replaylab.sources.sinks import cut_lineage, new_run_dir, replace_reports, write_reports
 
 
 def run_overall_win_rate(spark: SparkSession, root: str) -> DataFrame:
@@ -31,7 +31,7 @@ def run_overall_win_rate(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_mulligan_win_rate_by_seat(spark: SparkSession, root: str) -> DataFrame:
-    return D.mulligan_win_rate_by_seat(ReplayInputs(spark, root).counts()).select("on_play", "games", "winrate")
+    return D.mulligan_win_rate_by_seat(ReplayInputs(spark, root).seat_counts()).select("on_play", "games", "winrate")
 
 
 def run_keep_win_rate_by_seat(spark: SparkSession, root: str) -> DataFrame:
@@ -39,11 +39,11 @@ def run_keep_win_rate_by_seat(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_mulligan_rate_by_seat(spark: SparkSession, root: str) -> DataFrame:
-    return D.mulligan_rate_by_seat(ReplayInputs(spark, root).counts())
+    return D.mulligan_rate_by_seat(ReplayInputs(spark, root).seat_counts())
 
 
 def run_opponent_mulligan_rate_by_seat(spark: SparkSession, root: str) -> DataFrame:
-    return D.opponent_mulligan_rate_by_seat(ReplayInputs(spark, root).counts())
+    return D.opponent_mulligan_rate_by_seat(ReplayInputs(spark, root).seat_counts())
 
 
 def run_mulligan_stats(spark: SparkSession, root: str) -> DataFrame:
@@ -64,15 +64,15 @@ def run_decision_stats(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_mulligan_matchup(spark: SparkSession, root: str) -> DataFrame:
-    return D.mulligan_matchup(ReplayInputs(spark, root).counts())
+    return D.mulligan_matchup(ReplayInputs(spark, root).seat_counts())
 
 
 def run_opponent_mulligan_response(spark: SparkSession, root: str) -> DataFrame:
-    return D.opponent_mulligan_response(ReplayInputs(spark, root).counts())
+    return D.opponent_mulligan_response(ReplayInputs(spark, root).seat_counts())
 
 
 def run_player_mulligan_response(spark: SparkSession, root: str) -> DataFrame:
-    return D.player_mulligan_response(ReplayInputs(spark, root).counts())
+    return D.player_mulligan_response(ReplayInputs(spark, root).seat_counts())
 
 
 def run_win_rate_by_mulligan_depth(spark: SparkSession, root: str) -> DataFrame:
@@ -189,24 +189,27 @@ def mulligan_analysis(counts: DataFrame) -> DataFrame:
 def run_mulligan_analysis(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """The whole keep-or-mulligan study.
 
-    Writes the upload manifest, the per-upload count table and every report
-    table to ``out_dir`` (a fresh folder under the shared folder by default),
-    then returns the combined per-cell table. The uploads are read once for
-    the manifest, once for the count table and once for the zero-land list;
-    every other table is a roll-up of the written count table.
+    Writes the upload manifest, the accepted rows, the per-upload count table
+    and every report table to ``out_dir`` (a fresh folder under the shared
+    folder by default), then returns the combined per-cell table. All but the
+    zero-land list are roll-ups of the written count table.
     """
     out_dir = out_dir or new_run_dir(spark, "mulligan_analysis")
     inputs = ReplayInputs(spark, root, keep=(HAND1_TEXT,))
-    write_reports(spark, {"replay_file_manifest": inputs.ingest.manifest,
-                          "file_decision_counts": D.file_decision_counts(inputs.features)}, out_dir)
+    inputs.write_ingested(out_dir)
+    write_reports(spark, {"file_decision_counts": D.file_decision_counts(inputs.features)}, out_dir)
     file_counts = spark.read.parquet(f"{out_dir}/file_decision_counts")
     write_reports(spark, mulligan_study(file_counts, inputs.features), out_dir)
     return mulligan_analysis(D.roll_up_files(file_counts))
 
 
 def run_report_export(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Write the study's report tables to ``out_dir`` and list each with its row count."""
+    """Write the study's report tables to ``out_dir``, replacing earlier ones, and list each with its row count.
+
+    ``sources.sinks.read_report`` reads them.
+    """
     out_dir = out_dir or new_run_dir(spark, "report_export")
     inputs = ReplayInputs(spark, root, keep=(HAND1_TEXT,))
+    inputs.write_ingested(new_run_dir(spark, "report_export_rows"))
     file_counts = cut_lineage(spark, D.file_decision_counts(inputs.features), "file_decision_counts")
-    return write_reports(spark, mulligan_study(file_counts, inputs.features), out_dir, replace=True)
+    return replace_reports(spark, mulligan_study(file_counts, inputs.features), out_dir)

@@ -11,7 +11,7 @@ from replaylab.functions.flags import seat_label
 from replaylab.operators import decisions as D
 from replaylab.operators.skill import mulligan_stats_by_skill
 from replaylab.plans.context import ReplayInputs
-from replaylab.sources.sinks import cut_lineage, new_run_dir, write_reports
+from replaylab.sources.sinks import cut_lineage, new_run_dir, read_report, replace_reports
 
 
 def in_reading_order(report: DataFrame) -> DataFrame:
@@ -28,6 +28,7 @@ def run_ordered_reports(spark: SparkSession, root: str, out_dir: str | None = No
     """Write the three reports to ``out_dir``, replacing earlier ones, and list their lines in order."""
     out_dir = out_dir or new_run_dir(spark, "ordered_reports")
     inputs = ReplayInputs(spark, root)
+    inputs.write_ingested(new_run_dir(spark, "ordered_reports_rows"))
     counts = cut_lineage(spark, inputs.counts(), "decision_counts")
     reports = {
         "mulligan_stats": D.mulligan_stats(counts),
@@ -35,10 +36,10 @@ def run_ordered_reports(spark: SparkSession, root: str, out_dir: str | None = No
             "on_play", "play_draw", "lands", "winrate_if_keep", "winrate_if_mulligan", "keep_advantage"),
         "mulligan_stats_by_skill": mulligan_stats_by_skill(inputs.features, inputs.games),
     }
-    write_reports(spark, {name: in_reading_order(df) for name, df in reports.items()}, out_dir, replace=True)
+    replace_reports(spark, {name: in_reading_order(df) for name, df in reports.items()}, out_dir)
     lines = []
     for name in reports:
-        written = spark.read.parquet(f"{out_dir}/{name}")
+        written = read_report(spark, out_dir, name)
         bucket = F.col("bucket") if "bucket" in written.columns else F.lit(None).cast("double")
         lines.append(written.select(F.lit(name).alias("report"), seat_label("on_play").alias("play_draw"), "lands",
                                     bucket.alias("bucket")))

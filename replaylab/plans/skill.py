@@ -13,21 +13,26 @@ from pyspark.sql import DataFrame, SparkSession
 
 from replaylab.operators import skill as K
 from replaylab.plans.context import ReplayInputs
-from replaylab.sources.sinks import new_run_dir, write_reports
+from replaylab.sources.sinks import cut_lineage, new_run_dir, write_reports
 
 
 def _cells(inputs: ReplayInputs) -> DataFrame:
     return K.mulligan_stats_by_skill(inputs.features, inputs.games)
 
 
+def _written_cells(spark: SparkSession, root: str) -> DataFrame:
+    """The cells from a written copy, for reports that use them more than once."""
+    return cut_lineage(spark, _cells(ReplayInputs(spark, root)), "skill_cells")
+
+
 def run_attach_skill(spark: SparkSession, root: str) -> DataFrame:
     inputs = ReplayInputs(spark, root)
-    return K.attach_skill(inputs.features, inputs.games)
+    return K.attach_skill(inputs.first_games, inputs.games)
 
 
 def run_skill_join_audit(spark: SparkSession, root: str) -> DataFrame:
     inputs = ReplayInputs(spark, root)
-    return K.skill_join_audit(inputs.features, inputs.games)
+    return K.skill_join_audit(inputs.first_games, inputs.games)
 
 
 def run_mulligan_stats_by_skill(spark: SparkSession, root: str) -> DataFrame:
@@ -70,12 +75,12 @@ def run_regression_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_regression_points(spark: SparkSession, root: str) -> DataFrame:
-    cells = _cells(ReplayInputs(spark, root))
+    cells = _written_cells(spark, root)
     return K.regression_points(cells, K.skill_regression(cells))
 
 
 def run_regression_lines(spark: SparkSession, root: str) -> DataFrame:
-    cells = _cells(ReplayInputs(spark, root))
+    cells = _written_cells(spark, root)
     fit = K.skill_regression(cells)
     return K.regression_lines(K.regression_points(cells, fit), fit)
 
@@ -91,14 +96,14 @@ def skill_model(fit: DataFrame) -> DataFrame:
 def run_skill_regression_analysis(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """The whole skill study.
 
-    Writes the upload manifest, the typed game facts, the skill cells, the
-    model table and the chart data (points, lines, slopes, summary) to
+    Writes the upload manifest, the accepted rows, the typed game facts, the
+    skill cells, the model table and the chart data (points, lines, slopes, summary) to
     ``out_dir``; returns the model table read back.
     """
     out_dir = out_dir or new_run_dir(spark, "skill_regression_analysis")
     inputs = ReplayInputs(spark, root)
-    write_reports(spark, {"replay_file_manifest": inputs.ingest.manifest,
-                          "games": inputs.games,
+    inputs.write_ingested(out_dir)
+    write_reports(spark, {"games": inputs.games,
                           "mulligan_stats_by_skill": _cells(inputs)}, out_dir)
     cells = spark.read.parquet(f"{out_dir}/mulligan_stats_by_skill")
     fit = K.skill_regression(cells)

@@ -210,10 +210,13 @@ def ingest_replays(
     and repeated rows included.
     """
     manifest = replay_manifest(replays, replay_files)
-    accepted_files = manifest.where("accepted").select("source_file")
-    rows = replays.join(accepted_files, "source_file", "left_semi")
-    accepted = typed_replays(rows, keep)
-    return IngestResult(accepted=accepted, manifest=manifest)
+    return IngestResult(accepted=accepted_replays(replays, manifest, keep), manifest=manifest)
+
+
+def accepted_replays(replays: DataFrame, manifest: DataFrame, keep: Sequence[str | tuple[str, str]] = ()) -> DataFrame:
+    """The typed rows of the uploads that ``manifest`` accepts."""
+    files = manifest.where("accepted").select("source_file")
+    return typed_replays(replays.join(files, "source_file", "left_semi"), keep)
 
 
 def replay_ingest(replays: DataFrame, replay_files: DataFrame) -> DataFrame:

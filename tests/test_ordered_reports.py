@@ -5,6 +5,7 @@ from __future__ import annotations
 from replaylab.plans import mulligans
 from replaylab.plans.ordered_reports import run_ordered_reports
 from replaylab.plans.ordered_reports_sql import ORDERED_REPORTS_SQL
+from replaylab.sources.sinks import read_report
 from tests.conftest import assert_same_rows, duck_for, rows_of_spark, table_dir
 
 
@@ -15,6 +16,6 @@ def test_reports_are_written_in_reading_order(spark, tmp_path):
     assert_same_rows(lines, duck_for(root), ORDERED_REPORTS_SQL)
     for name in ("mulligan_stats", "decision_table", "mulligan_stats_by_skill"):
         written = [(r.on_play, r.lands, r["bucket"] if "bucket" in r else 0) for r in
-                   spark.read.parquet(f"{out}/{name}").collect()]
+                   read_report(spark, out, name).collect()]
         assert written and written == sorted(written)
-    assert rows_of_spark(spark.read.parquet(f"{out}/mulligan_stats")) == rows_of_spark(mulligans.run_mulligan_stats(spark, root))
+    assert rows_of_spark(read_report(spark, out, "mulligan_stats")) == rows_of_spark(mulligans.run_mulligan_stats(spark, root))
