@@ -28,16 +28,18 @@ from replaylab.sources.sinks import cut_lineage
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>", re.DOTALL)
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
+CLASSES = re.compile(r"\bclass\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 NAME_WORDS = re.compile("[a-z]+")
 
 # Elements whose content is no text of the page.
-RAW = {"script", "style", "title", "textarea", "noscript", "template", "svg", "iframe", "object", "math", "select"}
+RAW = {"script", "style", "title", "textarea", "noscript", "template", "svg", "iframe", "object", "select"}
 FURNITURE = {"nav", "footer", "aside", "form", "menu", "button", "dialog", "head"}
 ARTICLES = {"article", "main"}
+PROSE = {"h1", "h2", "h3", "h4", "h5", "h6", "p", "blockquote", "pre", "figure", "figcaption", "table"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img",
           "ins", "kbd", "label", "mark", "nobr", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time",
-          "tt", "u", "var", "wbr"}
+          "tt", "u", "var", "wbr", "math", "mfrac", "mi", "mn", "mo", "mrow", "msqrt", "msub", "msubsup", "msup", "mtext", "semantics"}
 # Words in class names, ids and roles that mark furniture.
 MARKS = {"ad", "ads", "advert", "advertisement", "advertising", "adverts", "alert", "banner", "breadcrumb", "breadcrumbs", "comment",
          "comments", "consent", "cookie", "cookies", "disclaimer", "disqus", "footer", "form", "masthead", "menu", "modal", "nav",
@@ -45,20 +47,22 @@ MARKS = {"ad", "ads", "advert", "advertisement", "advertising", "adverts", "aler
          "replies", "search", "share", "sharing", "sidebar", "signup", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget"}
 
 FREE, KEPT, DROPPED = 0, 1, 2
+TABLE_CELLS = 4_000_000
 
 
-def _names(attributes: str) -> str:
-    return " ".join(a or b or c for a, b, c in NAMES.findall(attributes)).lower() if "=" in attributes else ""
+def _names(attributes: str, pattern: re.Pattern = NAMES) -> str:
+    return " ".join(a or b or c for a, b, c in pattern.findall(attributes)).lower() if "=" in attributes else ""
 
 
 def _is_furniture(name: str, attributes: str, in_article: bool) -> bool:
     if name in FURNITURE or name == "header" and not in_article:
         return True
-    if name in ("html", "body"):
+    if name in ("html", "body") or in_article and name in PROSE:
         return False
-    # Longer names of an article tell its category or settings, such as "category-notices" or "comments-open".
-    found = _names(attributes)
-    return not MARKS.isdisjoint(found.split() if name in ARTICLES else NAME_WORDS.findall(found))
+    if in_article or name in ARTICLES:
+        # Ids and longer names in an article tell what it is about, such as "related-work", "category-notices" or "comments-open".
+        return not MARKS.isdisjoint(_names(attributes, CLASSES).split())
+    return not MARKS.isdisjoint(NAME_WORDS.findall(_names(attributes)))
 
 
 def _ends_furniture(name: str, attributes: str) -> bool:
@@ -73,6 +77,11 @@ def page_lines(source: str) -> list[tuple[str, int]]:
     # Open articles, and the furniture that is open with how many of its name are.
     articles, furniture, depth = 0, "", 0
     state, at = FREE, 0
+    # Behind the last ">" no element begins. What an open comment there says is no text.
+    last = source.rfind(">") + 1
+    comment = source.find("<!--", last)
+    source = source if comment < 0 else source[:comment]
+    unclosed: set[str] = set()
 
     def close_block() -> None:
         text = " ".join(html.unescape("".join(parts)).split())
@@ -81,16 +90,20 @@ def page_lines(source: str) -> list[tuple[str, int]]:
             lines.append((text, state))
 
     while True:
-        tag = MARKUP.search(source, at)
+        tag = MARKUP.search(source, at, max(at, last))
         parts.append(source[at:tag.start() if tag else len(source)])
         if not tag:
             break
         at = tag.end()
         if not tag[2]:
+            if tag[0].startswith("<!--") and not tag[0].endswith("-->"):
+                break
             continue
         name, closing = tag[2].lower(), tag[1] == "/"
         if name in RAW and not closing:
-            end = re.compile(f"</{re.escape(name)}\\b[^>]*>", re.IGNORECASE).search(source, at)
+            end = None if name in unclosed else re.compile(f"</{re.escape(name)}\\b[^>]*>", re.IGNORECASE).search(source, at, last)
+            if not end:
+                unclosed.add(name)
             at = end.end() if end else at if name == "title" else len(source)
             parts.append(" ")
             continue
@@ -118,19 +131,27 @@ def page_lines(source: str) -> list[tuple[str, int]]:
     return [(text, kind) for text, kind in lines if kind == KEPT or not marked]
 
 
-def shared_lines(own: list[int], other: list[int]) -> list[int]:
-    """Places in ``own`` of a longest common subsequence of the two."""
-    start = 0
-    while start < min(len(own), len(other)) and own[start] == other[start]:
-        start += 1
-    a, b = own[start:], other[start:]
-    before = np.zeros(len(b) + 1, np.int32)
-    columns, table = np.array(b, np.int64), [before]
-    for i, line in enumerate(a):
-        step = np.where(columns == line, before[:-1] + 1, before[1:])
-        now = np.concatenate([[0], np.maximum.accumulate(np.maximum(step, before[1:]))]).astype(np.int32)
-        table.append(now)
-        before = now
+def _common_lengths(a: np.ndarray, b: np.ndarray, table: list[np.ndarray] | None = None) -> np.ndarray:
+    """Lengths of the longest common subsequences of ``a`` and each beginning of ``b``; rows for shorter ``a`` go to ``table``."""
+    row = np.zeros(len(b) + 1, np.int32)
+    for line in a:
+        if table is not None:
+            table.append(row)
+        step = np.where(b == line, row[:-1] + 1, row[1:])
+        row = np.concatenate([row[:1], np.maximum.accumulate(np.maximum(step, row[1:]))])
+    return row
+
+
+def _common_places(a: np.ndarray, b: np.ndarray) -> list[int]:
+    """Places in ``a`` of a longest common subsequence, in memory that grows with the lengths, not with their product."""
+    if not len(a) or not len(b):
+        return []
+    if len(a) > 1 and len(a) * len(b) > TABLE_CELLS:
+        middle = len(a) // 2
+        cut = int(np.argmax(_common_lengths(a[:middle], b) + _common_lengths(a[middle:][::-1], b[::-1])[::-1]))
+        return _common_places(a[:middle], b[:cut]) + [middle + i for i in _common_places(a[middle:], b[cut:])]
+    table: list[np.ndarray] = []
+    table.append(_common_lengths(a, b, table))
     found, i, j = [], len(a), len(b)
     while i and j:
         if table[i][j] == table[i - 1][j]:
@@ -138,9 +159,20 @@ def shared_lines(own: list[int], other: list[int]) -> list[int]:
         elif table[i][j] == table[i][j - 1]:
             j -= 1
         else:
-            found.append(start + i - 1)
             i, j = i - 1, j - 1
-    return [*range(start), *reversed(found)]
+            found.append(i)
+    return found[::-1]
+
+
+def shared_lines(own: list[int], other: list[int]) -> list[int]:
+    """Places in ``own`` of a longest common subsequence of the two."""
+    start = 0
+    while start < min(len(own), len(other)) and own[start] == other[start]:
+        start += 1
+    a, b = np.array(own[start:], np.int64), np.array(other[start:], np.int64)
+    # Lines that only one of them has can't be part of it.
+    places = np.flatnonzero(np.isin(a, b))
+    return [*range(start), *(start + places[_common_places(a[places], b[np.isin(b, a)])]).tolist()]
 
 
 def _path_overlap(a: str, b: str) -> int:
