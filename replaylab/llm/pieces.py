@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache
+from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
@@ -17,6 +18,7 @@ import regex
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SLICE_CHARS = 500_000
+LONG_SPAN = 256
 
 LETTER, NUMBER, OTHER, SPACE = 0, 1, 2, 3
 _FACTOR = 0x9E3779B97F4A7C15
@@ -108,7 +110,11 @@ def span_keys(symbols: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
         sums = np.zeros(len(symbols) + 1, np.uint64)
         np.cumsum(mixed * power[:len(symbols)], out=sums[1:])
         keys = (sums[ends] - sums[starts]) * inverse[starts]
-        return scatter_bits(keys + (ends - starts).astype(np.uint64) * np.uint64(_FACTOR))
+        keys = scatter_bits(keys + (ends - starts).astype(np.uint64) * np.uint64(_FACTOR))
+    # Sums modulo a power of two are the same for some long, regular spans, so long spans are hashed one by one.
+    for i in np.flatnonzero(ends - starts >= LONG_SPAN):
+        keys[i] = int.from_bytes(blake2b(symbols[starts[i]:ends[i]].tobytes(), digest_size=8).digest(), "little")
+    return keys
 
 
 def text_slices(texts: Sequence[str | None], limit: int = SLICE_CHARS) -> Iterator[tuple[np.ndarray, list[str]]]:
