@@ -354,7 +354,8 @@ def _candidate_edges(texts: DataFrame, words_each: int, percent: int) -> DataFra
             order = np.argsort(bucket, kind="stable")
             cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
             rows = [(i, keys[order[x:y]].tobytes(), sets[order[x:y]].tobytes()) for i, (x, y) in enumerate(zip(cuts, cuts[1:])) if y > x]
-            rows.append((-1, a.tobytes(), b.tobytes()))
+            # Links have negative buckets, also spread over all tasks.
+            rows.append((-1 - (int(a[0]) % buckets if len(a) else 0), a.tobytes(), b.tobytes()))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(x, kind) for x, kind in zip(zip(*rows), (pa.int32(), pa.binary(), pa.binary()))], ["bucket", "keys", "sets"])
 

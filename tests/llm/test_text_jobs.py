@@ -5,10 +5,12 @@ from __future__ import annotations
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pytest
 import regex
+import tokenizers
 
 from replaylab.llm import (
     bpe_tree, decontaminate, languages, licenses, near_vectors, page_text, pieces, set_join, token_counts, token_files, url_rules)
@@ -251,3 +253,44 @@ def test_names_of_articles_do_not_drop_them():
     # Comments are articles of their own on many sites.
     comments = "<div id='comments'><article class='comment-body'>Nice</article></div><article class='comment even'>Thanks</article>"
     assert page_text.page_lines(f"<main><p>Story</p></main>{comments}") == [("Story", page_text.KEPT)]
+
+
+def test_articles_keep_what_they_say_about_furniture():
+    inside = ("<h2 id='related-work'>Related</h2><section id='social-impact'>Impact</section><p class='search-results'>Found</p>"
+              "<div class='comments-open'>Open</div><p>x <math><mi>y</mi></math></p><ul class='related'><li>Gone</ul><nav>Gone</nav>"
+              "<aside>Gone</aside><div class='big ad'>Gone</div><form>Gone</form>")
+    found = page_text.page_lines(f"<div class='site-menu'>Gone</div><article>{inside}</article>")
+    assert [text for text, _ in found] == ["Related", "Impact", "Found", "Open", "x y"]
+
+
+@pytest.mark.parametrize("source", ["<div " * 200_000, "<title>" * 140_000, "<!-- " * 200_000 + ">", "a<b" * 300_000 + ">"])
+def test_broken_pages_end_soon(source):
+    start = time.perf_counter()
+    page_text.page_lines(source)
+    assert time.perf_counter() - start < 5
+
+
+def test_shared_lines_are_a_longest_common_subsequence(monkeypatch):
+    rng = random.Random(8)
+    for cells in (1_000_000, 8):
+        monkeypatch.setattr(page_text, "TABLE_CELLS", cells)
+        for _ in range(200):
+            a, b = ([rng.randrange(6) for _ in range(rng.randrange(15))] for _ in range(2))
+            longest = [[0] * (len(b) + 1) for _ in range(len(a) + 1)]
+            for i, x in enumerate(a):
+                for j, y in enumerate(b):
+                    longest[i + 1][j + 1] = longest[i][j] + 1 if x == y else max(longest[i][j + 1], longest[i + 1][j])
+            found, rest = page_text.shared_lines(a, b), iter(b)
+            assert len(found) == longest[-1][-1] and all(a[i] in rest for i in found)
+
+
+def test_long_regular_words_have_their_own_ids(spark):
+    # A word of a and b whose polynomial hash modulo 2^64 is that of its mirror image.
+    word = "".join("ab"[bin(i).count("1") % 2] for i in range(2048))
+    other = word.translate(str.maketrans("ab", "ba"))
+    path = new_run_dir(spark, "test-tokens")
+    frame = spark.createDataFrame([(1, word), (2, other)], "doc_id bigint, text string")
+    token_files.write_tokens(frame, path, tokenizer("byte_bpe_50k.json"), end_id=2)
+    whole = tokenizers.Tokenizer.from_file(tokenizer("byte_bpe_50k.json"))
+    ids = {r.doc_id: np.frombuffer(r.ids, np.uint32).tolist() for r in token_files.read_tokens(spark, path).collect()}
+    assert ids == {i: [*whole.encode(text, add_special_tokens=False).ids, 2] for i, text in ((1, word), (2, other))}
