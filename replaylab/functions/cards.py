@@ -26,10 +26,6 @@ def card_tokens(c: Column | str) -> Column:
     return F.split(F.nullif(c, F.lit("")), r"[|]")
 
 
-def is_bad_token(token: Column) -> Column:
-    return ~token.rlike(NUMERIC_TOKEN)
-
-
 def parse_card_list(c: Column | str) -> Column:
     """Card list as ``array<bigint>`` in list order, repeats kept.
 

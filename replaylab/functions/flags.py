@@ -24,11 +24,6 @@ def flag_to_int(c: Column, dtype: DataType = StringType()) -> Column:
     return F.when(c.isin(TRUE_SPELLINGS), F.lit(1)).when(c.isin(FALSE_SPELLINGS), F.lit(0))
 
 
-def is_bad_flag(c: Column, dtype: DataType = StringType()) -> Column:
-    """True when a flag is blank, null or not one of the accepted spellings."""
-    return flag_to_int(c, dtype).isNull()
-
-
 def seat_label(on_play: Column | str) -> Column:
     """'Play' for the seat that goes first (1), 'Draw' for the other (0)."""
     c = F.col(on_play) if isinstance(on_play, str) else on_play

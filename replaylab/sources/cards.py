@@ -61,27 +61,3 @@ def card_names_from_pages(card_pages: DataFrame) -> DataFrame:
         F.col("card.name").alias("name"),
         F.col("card.types").alias("types"),
     )
-
-
-def read_card_pages_json(spark, path: str) -> DataFrame:
-    """Read saved card-search result pages written as JSON documents.
-
-    Each document has ``next_page`` and ``data`` (a list of cards); either may
-    be absent. The result has the columns ``card_names_from_pages`` expects,
-    with ``page_id`` numbered by file name and ``page`` 1.
-    """
-    schema = (
-        "next_page string, has_more boolean, "
-        "data array<struct<id: bigint, name: string, types: string>>"
-    )
-    pages = spark.read.schema(schema).json(path, multiLine=True).withColumn(
-        "_file", F.col("_metadata.file_name")
-    )
-    return pages.select(
-        F.xxhash64("_file").alias("page_id"),
-        F.col("_file").alias("query"),
-        F.lit(1).alias("page"),
-        "next_page",
-        F.coalesce("has_more", F.col("next_page").isNotNull()).alias("has_more"),
-        "data",
-    )

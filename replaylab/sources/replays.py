@@ -29,16 +29,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    ArrayType,
-    DataType,
-    DoubleType,
-    IntegerType,
-    LongType,
-    StringType,
-    StructField,
-    StructType,
-)
+from pyspark.sql.types import ArrayType, DataType, LongType, StringType
 
 from replaylab.columns import (
     CARD_LIST_COLUMNS,
@@ -55,24 +46,6 @@ _VALID_LIST = "^{tok}([|]{tok})*$".format(tok=NUMERIC_TOKEN.strip("^$"))
 
 INTEGER_COLUMNS = ["match_number", "game_number"] + COUNT_COLUMNS
 
-REJECT_REASONS = ["missing_column", "bad_flag", "bad_integer", "bad_card_token"]
-
-INGESTED_SCHEMA = StructType(
-    [StructField("source_file", StringType()), StructField("draft_id", StringType())]
-    + [StructField(c, IntegerType()) for c in ["match_number", "game_number", "on_play",
-                                               "num_mulligans", "opp_num_mulligans", "won"]]
-    + [StructField(c, ArrayType(LongType())) for c in CARD_LIST_COLUMNS]
-)
-
-MANIFEST_COLUMNS = ["source_file", "rows", "game1_rows", "accepted", "reason"]
-
-GAMES_SCHEMA = StructType([
-    StructField("draft_id", StringType()),
-    StructField("match_number", IntegerType()),
-    StructField("game_number", IntegerType()),
-    StructField("user_game_win_rate_bucket", DoubleType()),
-])
-
 
 @dataclass(frozen=True)
 class IngestResult:
@@ -150,13 +123,17 @@ def file_checks(replays: DataFrame) -> DataFrame:
 
 
 def replay_manifest(replays: DataFrame, replay_files: DataFrame) -> DataFrame:
-    """One row per upload: its rows, game-1 rows, and whether it is accepted and why not.
+    """One row per upload: its rows, game-1 rows, and whether it is accepted and why not."""
+    return manifest_of(file_checks(replays), replay_files)
+
+
+def manifest_of(checks: DataFrame, replay_files: DataFrame) -> DataFrame:
+    """The manifest of all uploads in ``replay_files`` from the ``file_checks`` of those with rows.
 
-    A header-only upload has no replay rows, so the per-file checks are left
-    joined onto the upload list and its counts are 0.
+    A header-only upload has no replay rows, so the checks are left joined
+    onto the upload list and its counts are 0.
     """
     files = replay_files.select("source_file", _missing_columns(F.col("header")).alias("missing"))
-    checks = file_checks(replays)
     joined = files.join(checks, "source_file", "left")
     reason = (
         F.when(F.size("missing") > 0, F.lit("missing_column"))

@@ -73,11 +73,6 @@ def read_counts(spark: SparkSession, store: str, version: int | None = None) ->
     return read_state(spark, store, version).where(F.col("source_file").isNull()).select(*COUNT_COLUMNS)
 
 
-def merged_files(spark: SparkSession, store: str, version: int | None = None) -> DataFrame:
-    version = latest_version(spark, store) if version is None else version
-    return read_state(spark, store, version).where(F.col("source_file").isNotNull()).select("source_file")
-
-
 def merge_counts(spark: SparkSession, store: str, features: DataFrame, files: DataFrame,
                  version: int | None = None) -> int:
     """Merge the counts of ``files`` into the store and return the version written.
