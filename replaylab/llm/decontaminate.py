@@ -157,8 +157,9 @@ def _merge(spans: list[list[int]]) -> list[list[int]]:
     return merged
 
 
-def _mark_block(docs: DataFrame, block: list[tuple[int | None, list[int]]], window: int) -> DataFrame:
-    """Adds the hits of one block of items to those that the rows already carry."""
+def _mark_block(docs: DataFrame, block: list[tuple[int | None, list[int]]], window: int,
+                finish: Callable[[dict[str, pa.Array]], None] | None = None) -> DataFrame:
+    """Adds the hits of one block of items to those that the rows already carry; ``finish`` may then change the columns."""
     sent = docs.sparkSession.sparkContext.broadcast(block)
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -178,6 +179,8 @@ def _mark_block(docs: DataFrame, block: list[tuple[int | None, list[int]]], wind
                         items[row + text] = sorted({*items[row + text], *(x for x in found if x is not None)})
             columns = dict(zip(names, batch.columns)) | {
                 name: pa.array(x, kind) for name, x, kind in zip(HIT_COLUMNS, (counts, spans, items), HIT_TYPES)}
+            if finish:
+                finish(columns)
             yield pa.RecordBatch.from_arrays(list(columns.values()), names)
 
     return docs.mapInArrow(mark, docs.schema)
@@ -214,12 +217,21 @@ def find_leaks(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS, bl
     The items reach the tasks in blocks of a bounded number of words; every
     block is held against all texts.
     """
+    return _find(docs, items, window, block_words)
+
+
+def _find(docs: DataFrame, items: DataFrame, window: int, block_words: int,
+          finish: Callable[[dict[str, pa.Array]], None] | None = None) -> DataFrame:
+    """``find_leaks``; ``finish`` may change the columns in the pass of the last block."""
     marked = docs.drop(*HIT_COLUMNS).withColumns({
         "n_words": F.lit(None).cast("bigint"), "hit_spans": F.array().cast("array<array<bigint>>"),
         "items": F.array().cast("array<bigint>")})
-    for number, block in enumerate(item_blocks(items, block_words)):
-        marked = _mark_block(cut_lineage(docs.sparkSession, marked, "leaks") if number else marked, block, window)
-    return marked
+    blocks = item_blocks(items, block_words)
+    block = next(blocks)
+    while (following := next(blocks, None)) is not None:
+        marked = cut_lineage(docs.sparkSession, _mark_block(marked, block, window), "leaks")
+        block = following
+    return _mark_block(marked, block, window, finish)
 
 
 def remove_leaks(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS,
@@ -230,22 +242,17 @@ def remove_leaks(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS,
     text of which more than ``max_coverage`` of the words are hit is removed
     whole. Texts without hits stay as they are, null texts too.
     """
-    marked = find_leaks(docs.drop(*HIT_COLUMNS), items, window)
+    def cut(columns: dict[str, pa.Array]) -> None:
+        texts = columns["text"].to_pylist()
+        for row, spans in enumerate(columns["hit_spans"].to_pylist()):
+            if spans:
+                texts[row] = _without(texts[row], spans)
+        columns["text"] = pa.array(texts, columns["text"].type)
+
+    marked = _find(docs.drop(*HIT_COLUMNS), items, window, BLOCK_WORDS, cut)
     hit = F.aggregate("hit_spans", F.lit(0).cast("bigint"), lambda total, x: total + x[1] - x[0])
     kept = marked.where((F.size("hit_spans") == 0) | (hit <= F.lit(max_coverage) * F.col("n_words")))
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            place = batch.schema.get_field_index("text")
-            texts = batch.column(place).to_pylist()
-            for row, spans in enumerate(batch.column(batch.schema.get_field_index("hit_spans")).to_pylist()):
-                if spans:
-                    texts[row] = _without(texts[row], spans)
-            columns = [*batch.columns]
-            columns[place] = pa.array(texts, batch.schema.field(place).type)
-            yield pa.RecordBatch.from_arrays(columns, batch.schema.names)
-
-    return kept.mapInArrow(cut, kept.schema).select(*[c for c in docs.columns if c not in HIT_COLUMNS])
+    return kept.select(*[c for c in docs.columns if c not in HIT_COLUMNS])
 
 
 def _without(text: str, spans: list[list[int]]) -> str:
