@@ -16,13 +16,17 @@ third of the left side would make one task read a third of the data.
    not, once the input order changes).
 
 The result is the same multiset of rows as ``left.join(right, keys)``.
+
+Tables that are joined again and again can be stored for it instead:
+``store_for_joining`` writes both in buckets by key, hot keys spread over all
+buckets, and ``join_stored`` then joins them without moving a row.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SAMPLE_FRACTION = 0.01
@@ -63,3 +67,28 @@ def skew_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], salts
         "_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     hot_part = salted_left.join(copied_right, [*keys, "_salt"], "inner").drop("_salt")
     return cold.unionByName(hot_part)
+
+
+def store_for_joining(left: DataFrame, right: DataFrame, keys: Sequence[str], names: tuple[str, str], folder: str, buckets: int) -> None:
+    """Store both tables under ``folder``, in buckets by ``keys``, and enter them in the session's catalogue as ``names``.
+
+    ``left`` should be a stored table, as its keys are counted first. Keys
+    with more rows than an average bucket are hot; there are fewer of them
+    than buckets. Their rows on the left are dealt over ``buckets`` parts, and
+    those on the right are copied to each part.
+    """
+    counts = left.groupBy(*keys).count()
+    hot = counts.where(F.col("count") * buckets > left.count()).select(*keys, F.lit(True).alias("hot"))
+    part = F.when(F.col("hot"), F.pmod(F.xxhash64(*left.columns), F.lit(buckets)).cast("int")).otherwise(0)
+    copies = F.when(F.col("hot"), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))
+    for table, name, value in ((left, names[0], part), (right, names[1], F.explode(copies))):
+        rows = table.join(F.broadcast(hot), list(keys), "left").select(*table.columns, value.alias("part"))
+        # With one task for each bucket, each bucket is one file.
+        rows.repartition(buckets, *keys, "part").write.bucketBy(buckets, *keys, "part").sortBy(*keys).option(
+            "path", f"{folder}/{name}").saveAsTable(name)
+
+
+def join_stored(spark: SparkSession, keys: Sequence[str], names: tuple[str, str]) -> DataFrame:
+    """Inner join of two tables from ``store_for_joining``."""
+    left, right = (spark.table(name) for name in names)
+    return left.join(right, [*keys, "part"]).drop("part")

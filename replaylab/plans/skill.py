@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from replaylab.operators import skill as K
+from replaylab.operators.joins import join_stored, store_for_joining
 from replaylab.plans.context import ReplayInputs
 from replaylab.sources.sinks import cut_lineage, new_run_dir, write_reports
 
@@ -30,6 +31,19 @@ def run_attach_skill(spark: SparkSession, root: str) -> DataFrame:
     return K.attach_skill(inputs.first_games, inputs.games)
 
 
+def store_skill_tables(spark: SparkSession, root: str, names: tuple[str, str], out_dir: str | None = None, buckets: int = 200) -> None:
+    """Store first games and player facts for many skill queries, as the tables ``names`` in buckets by match."""
+    out_dir = out_dir or new_run_dir(spark, "skill_tables")
+    inputs = ReplayInputs(spark, root)
+    inputs.write_ingested(out_dir)
+    store_for_joining(inputs.first_games, K.first_game_facts(inputs.games), K.JOIN_KEYS, names, out_dir, buckets)
+
+
+def attach_stored_skill(spark: SparkSession, names: tuple[str, str]) -> DataFrame:
+    """The rows of ``run_attach_skill`` from the tables of ``store_skill_tables``, without a shuffle."""
+    return join_stored(spark, K.JOIN_KEYS, names).select(*K.ATTACH_COLUMNS)
+
+
 def run_skill_join_audit(spark: SparkSession, root: str) -> DataFrame:
     inputs = ReplayInputs(spark, root)
     return K.skill_join_audit(inputs.first_games, inputs.games)
