@@ -38,12 +38,9 @@ from replaylab.columns import (
     INGESTED_COLUMNS,
     REQUIRED_COLUMNS,
 )
-from replaylab.functions.cards import NUMERIC_TOKEN, parse_card_list
+from replaylab.functions.cards import VALID_LIST, parse_card_list
 from replaylab.functions.flags import flag_to_int
 
-# A whole card list is valid when it is numeric tokens joined by pipes.
-_VALID_LIST = "^{tok}([|]{tok})*$".format(tok=NUMERIC_TOKEN.strip("^$"))
-
 INTEGER_COLUMNS = ["match_number", "game_number"] + COUNT_COLUMNS
 
 
@@ -85,7 +82,7 @@ def _is_bad_integer(types: dict[str, DataType], name: str) -> Column:
 
 
 def _bad_list(c: Column) -> Column:
-    return c.isNotNull() & (c != F.lit("")) & ~c.rlike(_VALID_LIST)
+    return c.isNotNull() & (c != F.lit("")) & ~c.rlike(VALID_LIST)
 
 
 def _card_list(types: dict[str, DataType], name: str) -> Column:
