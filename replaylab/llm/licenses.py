@@ -9,6 +9,7 @@ dropped, so that "GNU Lesser General Public License" is not also a plain GPL.
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
 from functools import reduce
 from operator import or_
 
@@ -112,6 +113,9 @@ OWN_FORMS = [
 ]
 
 RULE_TYPE = "array<struct<word:string,rules:array<struct<label:string,regex:string,priority:int,certainty:double>>>>"
+NOTICE_TYPE = "struct<label:string,start:int,end:int,priority:int,certainty:double>"
+TOP_PRIORITY = 4
+BLOCK_ITEMS = 50
 
 
 def signature_rules() -> dict[str, dict[str, list[dict]]]:
@@ -134,18 +138,63 @@ def phrase_regex(phrase: str) -> str:
     return rf"(?<!{WORD})" + f"{GAP}+".join(phrase.split()) + rf"(?!{WORD})"
 
 
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value worked out once, however often ``use`` names it."""
+    return F.transform(F.array(value), use)[0]
+
+
+def running(items: Column, start: Column, step: Callable[[Column, Column], Column],
+            result: Callable[[Column, Column], Column], kind: str) -> Column:
+    """``result(state, item)`` for every item, where ``step(state, item)`` gives the next state.
+
+    ``kind`` is the type of a result. Every step copies the results gathered so
+    far, so items are taken in short blocks: first the state before each block
+    is found, then the results within each.
+    """
+    def gather(values: Column, begin: Column, move: Callable[[Column, Column], Column],
+               keep: Callable[[Column, Column], Column], found: Column) -> Column:
+        return F.aggregate(values, F.struct(begin.alias("state"), found.alias("found")), lambda done, x: F.struct(
+            move(done["state"], x).alias("state"), F.concat(done["found"], F.array(keep(done["state"], x))).alias("found")), lambda done: done["found"])
+
+    none, no_states = F.array().cast(f"array<{kind}>"), F.slice(F.array(start), 1, 0)
+    cut = lambda xs: F.transform(F.sequence(F.lit(0), F.size(xs), F.lit(BLOCK_ITEMS)), lambda i: F.slice(xs, i + 1, BLOCK_ITEMS))
+    states = lambda blocks: gather(blocks, start, lambda state, block: F.aggregate(block, state, step), lambda state, block: state, no_states)
+    return _bound(items, lambda xs: _bound(cut(xs), lambda blocks: F.flatten(F.zip_with(
+        blocks, states(blocks), lambda block, state: gather(block, state, step, result, none)))))
+
+
 def places(text: Column, regex: Column) -> Column:
     """Start and end of every match of ``regex`` in ``text``, in characters from 0."""
     found = F.regexp_extract_all(text, regex, F.lit(0))
-    gaps = F.transform(F.split(text, regex, -1), F.length)
-    sizes = F.transform(found, F.length)
+    # Before each match stands the piece of text of the same number; the last piece has no match.
+    parts = F.zip_with(found, F.split(text, regex, -1), lambda match, before: F.struct(
+        F.length(before).alias("before"), F.length(match).alias("size")))
+    matches = F.filter(parts, lambda x: x["size"].isNotNull())
+    return running(matches, F.lit(0), lambda at, x: at + x["before"] + x["size"], lambda at, x: F.struct(
+        (at + x["before"]).alias("start"), (at + x["before"] + x["size"]).alias("end")), "struct<start:int,end:int>")
+
+
+def uncovered(notices: Column) -> Column:
+    """The notices that lie within none of a higher priority and within no longer one of the same, by place."""
+    in_order = F.array_sort(F.transform(notices, lambda x: F.struct(
+        x["start"].alias("start"), (-x["end"]).alias("back"), (-x["priority"]).alias("rank"), x.alias("notice"))))
+    # Per priority, the notice so far that reaches furthest; of several, the one that starts first.
+    reach = F.array_repeat(F.struct(F.lit(-1).alias("start"), F.lit(-1).alias("end")), TOP_PRIORITY)
 
-    def place(size: Column, i: Column) -> Column:
-        before = F.aggregate(F.slice(gaps, 1, i + 1), F.lit(0), lambda a, b: a + b) + F.aggregate(
-            F.slice(sizes, 1, i), F.lit(0), lambda a, b: a + b)
-        return F.struct(before.alias("start"), (before + size).alias("end"))
+    def step(reached: Column, x: Column) -> Column:
+        own = x["notice"]
+        return F.transform(reached, lambda far, i: F.when((i + 1 == own["priority"]) & (own["end"] > far["end"]), F.struct(
+            own["start"].alias("start"), own["end"].alias("end"))).otherwise(far))
 
-    return F.transform(sizes, place)
+    def judged(reached: Column, x: Column) -> Column:
+        own = x["notice"]
+        same = lambda far: (far["start"] == own["start"]) & (far["end"] == own["end"])
+        covers = F.transform(reached, lambda far, i: (far["end"] >= own["end"]) & (
+            (i + 1 > own["priority"]) | ((i + 1 == own["priority"]) & ~same(far))))
+        return F.struct(F.array_contains(covers, True).alias("covered"), own.alias("notice"))
+
+    found = running(in_order, reach, step, judged, f"struct<covered:boolean,notice:{NOTICE_TYPE}>")
+    return F.transform(F.filter(found, lambda x: ~x["covered"]), lambda x: x["notice"])
 
 
 def _labelled(found: Column, label: str) -> Column:
@@ -185,13 +234,8 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
         rule["label"].alias("label"), x["start"].alias("start"), x["end"].alias("end"),
         rule["priority"].alias("priority"), rule["certainty"].alias("certainty")))))
 
-    def covered(x: Column, y: Column) -> Column:
-        longer = y["end"] - y["start"] > x["end"] - x["start"]
-        return (y["start"] <= x["start"]) & (y["end"] >= x["end"]) & (
-            (y["priority"] > x["priority"]) | (y["priority"] == x["priority"]) & longer)
-
     found = rows.withColumns({"phrases": F.when(F.col("lowered").isNotNull(), phrases), "notices": F.when(F.col("lowered").isNotNull(), notices)})
-    return found.withColumn("notices", F.filter("notices", lambda x: ~F.exists("notices", lambda y: covered(x, y))))
+    return found.withColumn("notices", uncovered(F.col("notices")))
 
 
 def license_summary(docs: DataFrame) -> DataFrame:
