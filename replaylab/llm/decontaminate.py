@@ -13,7 +13,10 @@ as long as the shortest window. All other words are passed over as arrays.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from array import array
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -28,63 +31,102 @@ BLOCK_WORDS = 1_000_000
 MAX_COVERAGE = 0.8
 
 
+@dataclass(eq=False)
+class ItemBlock:
+    """Some test items: their ids, where the words of each end, and the keys of all words."""
+
+    numbers: list[int | None]
+    ends: np.ndarray
+    keys: np.ndarray
+
+    @lru_cache(maxsize=1)
+    def automaton(self, window: int) -> ItemAutomaton:
+        """Built once in every process that reads texts, however many tasks it runs."""
+        return ItemAutomaton(self, window)
+
+
 class ItemAutomaton:
-    """Suffix automaton of several sequences of word keys, with the items of each window."""
+    """Suffix automaton of several sequences of words, with the items of each window.
+
+    Words are numbered by their place in ``words``. Nearly every state has one
+    next word, which is kept in flat arrays; ``more`` has the others.
+    """
 
-    def __init__(self, items: Sequence[tuple[int | None, Sequence[int]]], window: int = WINDOW_WORDS):
+    def __init__(self, block: ItemBlock, window: int = WINDOW_WORDS):
         self.window = window
-        self.steps: list[dict[int, int]] = [{}]
-        self.link, self.length = [-1], [0]
-        for _, item in items:
+        self.words = np.unique(block.keys)
+        self.next_word, self.next_state, self.more = array("i", [-1]), array("i", [-1]), {}
+        self.link, self.length = array("i", [-1]), array("i", [0])
+        numbered = np.searchsorted(self.words, block.keys).astype(np.int32)
+        starts = np.concatenate([[0], block.ends[:-1]]).astype(np.int64)
+        spans = [(first, end) for first, end in zip(starts.tolist(), block.ends.tolist()) if end > first]
+        for first, end in spans:
             last = 0
-            for word in item:
+            for word in numbered[first:end].tolist():
                 last = self._extend(last, word)
         # Items by the state of their windows; short items also by their length.
-        self.items: dict[int, set[int | None]] = {}
         self.short: dict[int, list[tuple[int, int | None]]] = {}
-        for number, item in items:
+        states, owners = array("i"), array("i")
+        for item, (first, end) in enumerate(zip(starts.tolist(), block.ends.tolist())):
             state = 0
-            for place, word in enumerate(item):
-                state = self.steps[state][word]
+            for place, word in enumerate(numbered[first:end].tolist()):
+                state = self._step(state, word)
                 if place + 1 >= window:
-                    self.items.setdefault(self._of_window(state), set()).add(number)
-            if 0 < len(item) < window:
-                self.short.setdefault(state, []).append((len(item), number))
-        self.shortest = min([window, *(len(item) for _, item in items if len(item))])
-        self.words = np.array(sorted({w for _, item in items for w in item}), np.uint64)
+                    states.append(self._of_window(state))
+                    owners.append(item)
+            if 0 < end - first < window:
+                self.short.setdefault(state, []).append((end - first, block.numbers[item]))
+        pairs = np.unique(np.frombuffer(states, np.int32).astype(np.int64) << 32 | np.frombuffer(owners, np.int32)) if states else np.empty(0, np.int64)
+        self.numbers, self.owners = block.numbers, (pairs & 0xFFFFFFFF).astype(np.int32)
+        self.owned_from = array("i", np.searchsorted(pairs >> 32, np.arange(len(self.link) + 1)).astype(np.int32).tobytes())
+        self.shortest = min([window, *(end - first for first, end in spans)])
+
+    def _step(self, state: int, word: int) -> int:
+        """The state after ``word``, or -1."""
+        if self.next_word[state] == word:
+            return self.next_state[state]
+        others = self.more.get(state)
+        return others.get(word, -1) if others else -1
+
+    def _set_step(self, state: int, word: int, to: int) -> None:
+        if self.next_word[state] in (-1, word):
+            self.next_word[state], self.next_state[state] = word, to
+        else:
+            self.more.setdefault(state, {})[word] = to
+
+    def _add_state(self, length: int, link: int, like: int | None = None) -> int:
+        """A new state, with the next words of the state ``like`` if one is given."""
+        state = len(self.link)
+        self.length.append(length)
+        self.link.append(link)
+        self.next_word.append(-1 if like is None else self.next_word[like])
+        self.next_state.append(-1 if like is None else self.next_state[like])
+        if like in self.more:
+            self.more[state] = dict(self.more[like])
+        return state
 
     def _extend(self, last: int, word: int) -> int:
         """Add a word to the sequence that ends in state ``last``; returns the new last state."""
-        steps, link, length = self.steps, self.link, self.length
-        known = steps[last].get(word)
-        if known is not None and length[known] == length[last] + 1:
-            return known
-        if known is not None:
-            return self._split(last, word, known)
-        state = len(steps)
-        steps.append({})
-        length.append(length[last] + 1)
-        link.append(0)
+        length = self.length
+        known = self._step(last, word)
+        if known >= 0:
+            return known if length[known] == length[last] + 1 else self._split(last, word, known)
+        state = self._add_state(length[last] + 1, 0)
         at = last
-        while at >= 0 and word not in steps[at]:
-            steps[at][word] = state
-            at = link[at]
+        while at >= 0 and (known := self._step(at, word)) < 0:
+            self._set_step(at, word, state)
+            at = self.link[at]
         if at >= 0:
-            known = steps[at][word]
-            link[state] = known if length[known] == length[at] + 1 else self._split(at, word, known)
+            self.link[state] = known if length[known] == length[at] + 1 else self._split(at, word, known)
         return state
 
     def _split(self, at: int, word: int, known: int) -> int:
         """Give the shorter strings of state ``known`` that are reached from ``at`` a state of their own."""
-        steps, link, length = self.steps, self.link, self.length
-        part = len(steps)
-        steps.append(dict(steps[known]))
-        length.append(length[at] + 1)
-        link.append(link[known])
-        link[known] = part
-        while at >= 0 and steps[at].get(word) == known:
-            steps[at][word] = part
-            at = link[at]
+        part = self._add_state(self.length[at] + 1, self.link[known], like=known)
+        self.link[known] = part
+        while at >= 0 and self._step(at, word) == known:
+            self._set_step(at, word, part)
+            at = self.link[at]
         return part
 
     def _of_window(self, state: int) -> int:
@@ -93,21 +135,24 @@ class ItemAutomaton:
             state = self.link[state]
         return state
 
+    def _items_of(self, state: int) -> set[int | None]:
+        return {self.numbers[x] for x in self.owners[self.owned_from[state]:self.owned_from[state + 1]].tolist()}
+
     def read(self, run: Sequence[int]) -> tuple[list[tuple[int, int]], set[int | None]]:
         """Hit spans (first word, end) of a run of words, and the items whose windows occur in it."""
         spans: list[tuple[int, int]] = []
         found: set[int | None] = set()
         state = matched = 0
         for place, word in enumerate(run):
-            while state and word not in self.steps[state]:
+            while (after := self._step(state, word)) < 0 and state:
                 state = self.link[state]
                 matched = self.length[state]
-            state = self.steps[state].get(word, 0)
+            state = max(after, 0)
             matched = matched + 1 if state else 0
             longest = 0
             if matched >= self.window:
                 longest = matched
-                found |= self.items[self._of_window(state)]
+                found |= self._items_of(self._of_window(state))
             if self.short:
                 at = state
                 while at > 0:
@@ -124,23 +169,32 @@ class ItemAutomaton:
         return spans, found
 
 
-def _item_words(text: str | None) -> list[int]:
-    column = pa.array([text], pa.string())
-    return [k for _, data, offsets in byte_slices(column) for k in words(data, offsets, alphanumeric_bytes())[2].tolist()]
+def _split_items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        keys = []
+        for _, data, offsets in byte_slices(batch.column(1)):
+            _, _, found, firsts = words(data, offsets, alphanumeric_bytes())
+            keys += [found[a:b].tobytes() for a, b in zip(firsts, firsts[1:])]
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(keys, pa.binary())], ["item_id", "keys"])
+
+
+def item_blocks(items: DataFrame, block_words: int = BLOCK_WORDS) -> Iterator[ItemBlock]:
+    """The items in blocks of about ``block_words`` words; tasks split the texts, and one block at a time comes here."""
+    numbers, keys, size = [], [], 0
+    split = items.select(F.col("item_id").cast("bigint"), "text").mapInArrow(_split_items, "item_id bigint, keys binary")
 
+    def block() -> ItemBlock:
+        return ItemBlock(numbers, np.cumsum([len(x) for x in keys], dtype=np.int64), np.concatenate([np.empty(0, np.uint64), *keys]))
 
-def item_blocks(items: DataFrame, block_words: int = BLOCK_WORDS) -> Iterator[list[tuple[int | None, list[int]]]]:
-    """The items as (item_id, word keys), in blocks of about ``block_words`` words."""
-    block, size = [], 0
-    for number, text in items.select(F.col("item_id").cast("bigint"), "text").toLocalIterator():
-        keys = _item_words(text)
-        if block and size + len(keys) > block_words:
-            yield block
-            block, size = [], 0
-        if keys:
-            block.append((number, keys))
-            size += len(keys)
-    yield block
+    for number, found in split.where(F.length("keys") > 0).toLocalIterator():
+        own = np.frombuffer(found, np.uint64)
+        if keys and size + len(own) > block_words:
+            yield block()
+            numbers, keys, size = [], [], 0
+        numbers.append(number)
+        keys.append(own)
+        size += len(own)
+    yield block()
 
 
 HIT_COLUMNS = ["n_words", "hit_spans", "items"]
@@ -157,13 +211,13 @@ def _merge(spans: list[list[int]]) -> list[list[int]]:
     return merged
 
 
-def _mark_block(docs: DataFrame, block: list[tuple[int | None, list[int]]], window: int,
+def _mark_block(docs: DataFrame, block: ItemBlock, window: int,
                 finish: Callable[[dict[str, pa.Array]], None] | None = None) -> DataFrame:
     """Adds the hits of one block of items to those that the rows already carry; ``finish`` may then change the columns."""
     sent = docs.sparkSession.sparkContext.broadcast(block)
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        automaton = ItemAutomaton(sent.value, window)
+        automaton = sent.value.automaton(window)
         for batch in batches:
             names = batch.schema.names
             counts = np.zeros(batch.num_rows, np.int64)
@@ -187,7 +241,7 @@ def _mark_block(docs: DataFrame, block: list[tuple[int | None, list[int]]], wind
 
 
 def _known_runs(keys: np.ndarray, firsts: np.ndarray, automaton: ItemAutomaton) -> Iterator[tuple[int, list[int], int]]:
-    """Runs of words within one text that all occur in items and may hold a window: place, words, text."""
+    """Runs of words within one text that all occur in items and may hold a window: place, numbers of the words, text."""
     if not len(keys) or not len(automaton.words):
         return
     near = np.minimum(np.searchsorted(automaton.words, keys), len(automaton.words) - 1)
@@ -202,7 +256,7 @@ def _known_runs(keys: np.ndarray, firsts: np.ndarray, automaton: ItemAutomaton)
     starts, ends = starts[long], ends[long]
     texts = np.searchsorted(firsts, starts, "right") - 1
     for start, end, text in zip(starts.tolist(), ends.tolist(), texts.tolist()):
-        yield start, keys[start:end].tolist(), text
+        yield start, near[start:end].tolist(), text
 
 
 def find_leaks(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS, block_words: int = BLOCK_WORDS) -> DataFrame:
