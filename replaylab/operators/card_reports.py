@@ -69,22 +69,31 @@ def card_performance(appearances: DataFrame, cards: DataFrame) -> DataFrame:
     return found.select("id", "name", "expansion", *rates)
 
 
-def kept_hand_groups(games: DataFrame, sets: CardSets) -> DataFrame:
-    """Games, wins and games on curve per ``kept_lands`` and ``spells``.
+def kept_hand_counts(games: DataFrame, sets: CardSets, cards: DataFrame) -> DataFrame:
+    """Games, wins and games on curve per ``kept_lands`` and per ``name`` of a nonland card held.
 
     ``kept_lands`` is 2 or 3 for first hands kept with so many lands, else
-    null; ``spells`` are the distinct other cards of a kept two-land hand.
+    null. Cards are told apart in two-land hands only; rows with a null
+    ``name`` count every game once. A hand with several printings of a card
+    counts for the one with the smallest id, so no hand has to be shuffled.
     """
     hand = HAND_COLUMNS[0]
     lands = count_members(hand, sets.land_ids)
     counted = with_board_features(games).withColumn(
         "kept_lands", F.when((F.col("num_mulligans") == 0) & lands.isin(2, 3), lands))
-    spells = F.array_sort(F.array_distinct(F.filter(_ids(F.col(hand)), lambda x: ~x.isin(list(sets.land_ids)))))
-    return counted.withColumn("spells", F.when(F.col("kept_lands") == 2, spells)).groupBy("kept_lands", "spells").agg(
+    spells = F.array_distinct(F.filter(_ids(F.col(hand)), lambda x: ~x.isin(list(sets.land_ids))))
+    no_card = F.array(F.lit(None).cast("bigint"))
+    held = counted.select("kept_lands", "won", "on_curve", F.when(F.col("kept_lands") == 2, F.concat(no_card, spells)).otherwise(no_card).alias("held"))
+    printings = card_catalogue(cards).where(F.col("name").isNotNull() & F.col("id").isNotNull()).groupBy("name").agg(F.collect_set("id").alias("ids"))
+    names = printings.select("name", F.explode("ids").alias("id"), "ids").select(
+        "id", "name", F.filter("ids", lambda x: x < F.col("id")).alias("earlier"))
+    shown = held.withColumn("id", F.explode("held")).join(names, "id", "left")
+    first = F.col("name").isNotNull() & ~F.coalesce(F.arrays_overlap(F.array_compact("held"), "earlier"), F.lit(False))
+    return shown.where(F.col("id").isNull() | first).groupBy("kept_lands", "name").agg(
         F.count(F.lit(1)).alias("games"), F.sum("won").alias("wins"), F.count_if("on_curve").alias("on_curve"))
 
 
-def land_finder_review(groups: DataFrame, cards: DataFrame, land_finders: DataFrame) -> DataFrame:
+def land_finder_review(counts: DataFrame, land_finders: DataFrame) -> DataFrame:
     """Per name of a nonland card in kept two-land hands, how these hands fare.
 
     Compares them with kept two-land hands without the card and with all kept
@@ -93,14 +102,11 @@ def land_finder_review(groups: DataFrame, cards: DataFrame, land_finders: DataFr
     def total(value: str, lands: int) -> Column:
         return F.sum(F.when(F.col("kept_lands") == lands, F.col(value)))
 
-    overall = groups.agg(F.struct(
+    overall = counts.where(F.col("name").isNull()).agg(F.struct(
         F.try_divide(F.lit(0.5) * F.sum("games"), F.sum("wins")).alias("k"),
         total("games", 2).alias("games"), total("wins", 2).alias("wins"),
         _rate(total("wins", 3), total("games", 3)).alias("three_lands")).alias("overall"))
-    names = card_catalogue(cards).where(F.col("name").isNotNull()).select("id", "name").distinct()
-    holding = groups.where(F.col("kept_lands") == 2).withColumn("id", F.explode("spells")).join(names, "id")
-    per_name = holding.dropDuplicates(["spells", "name"]).groupBy("name").agg(
-        F.sum("games").alias("hands"), F.sum("wins").alias("wins"), F.sum("on_curve").alias("on_curve"))
+    per_name = counts.where(F.col("name").isNotNull()).select("name", F.col("games").alias("hands"), "wins", "on_curve")
     listed = finder_names(land_finders).withColumn("listed", F.lit(True))
     rows = per_name.join(listed, "name", "left").withColumn("overall", overall.scalar())
     k, rate = F.col("overall.k"), _rate(F.col("wins"), F.col("hands"))

@@ -23,5 +23,5 @@ def run_card_performance(spark: SparkSession, root: str) -> DataFrame:
 def run_land_finder_review(spark: SparkSession, root: str) -> DataFrame:
     """Which nonland cards let a kept two-land hand do as well as a three-land one."""
     inputs = ReplayInputs(spark, root)
-    groups = cut_lineage(spark, R.kept_hand_groups(inputs.first_games, inputs.sets), "kept_hand_groups")
-    return R.land_finder_review(groups, inputs.tables.cards, inputs.tables.land_finders)
+    counts = cut_lineage(spark, R.kept_hand_counts(inputs.first_games, inputs.sets, inputs.tables.cards), "kept_hand_counts")
+    return R.land_finder_review(counts, inputs.tables.land_finders)
