@@ -3,9 +3,10 @@
 Replay and game exports are folders of CSV files whose columns differ in order
 and number from file to file, so each file's own header says where its columns
 stand. The headers are read first, in tasks that open only the beginning of
-each file. All files are then read in one scan, however many different headers
+each file. All files are then read together, however many different headers
 there are, and each row takes its cells from the places that its file's header
-gives; cells that no table needs are not parsed.
+gives; cells that no table needs are not parsed. Several tasks share a large
+file, unless line breaks within its cells need it to be read from its start.
 
 The card catalogue and the land-finder list are small CSV files, and saved
 card-search pages are JSON files.
@@ -40,6 +41,7 @@ GAME_CELLS = {
 CARD_CELLS = {
     "id": "bigint", "expansion": "string", "name": "string", "rarity": "string", "color_identity": "string", "mana_value": "int",
     "types": "string", "is_booster": "boolean"}
+CSV_NAMES = "*.[cC][sS][vV]*"
 PAGE_TYPE = ("page_id bigint, query string, page int, next_page string, has_more boolean, "
              "data array<struct<id: bigint, name: string, types: string>>")
 
@@ -94,39 +96,56 @@ def _typed(cell: Column, kind: str) -> Column:
     if kind == "flag":
         return flag_to_int(cell)
     if kind in ("int", "bigint"):  # some tools write whole numbers as 3.0
-        return F.regexp_replace(cell, r"\.0*$", "").try_cast(kind)
+        return F.when(F.contains(cell, F.lit(".")), F.regexp_replace(cell, r"\.0*$", "")).otherwise(cell).try_cast(kind)
     return cell if kind == "string" else cell.try_cast(kind)
 
 
+def _files_with_broken_lines(spark: SparkSession, path: str) -> list[str]:
+    """Names, as Spark gives them, of the files in which a line isn't a row: a cell goes on in the next line, or all is blank."""
+    lines = spark.read.text(path, lineSep="\n", pathGlobFilter=CSV_NAMES)
+    odd_quotes = F.size(F.split("value", '"')) % 2 == 0
+    broken = lines.where(odd_quotes | F.col("value").rlike(r"\A[\x00-\x20]+\z"))
+    return [row.file_name for row in broken.select("_metadata.file_name").distinct().collect()]
+
+
 def read_by_header(spark: SparkSession, path: str, headers: DataFrame, cells: Mapping[str, str]) -> DataFrame:
     """All rows of the CSV files at ``path``, their columns found by name in each file's header.
 
     ``headers`` comes from ``csv_headers`` and should be a stored table.
     Returns ``source_file`` and the columns of ``cells``. A column that a file
     lacks is null in its rows, and so is an empty cell or one that doesn't
-    read as its type. Text stays as written, line breaks included; for their
-    sake a file is read by one task.
+    read as its type. Text stays as written, line breaks included; a file
+    with line breaks in its cells is read by one task, others by several.
     """
     places = F.array(*[F.array_position("header", name).cast("int") for name in cells])  # from 1; 0 for an absent column
     files = headers.select("source_file", places.alias("places"), F.size("header").alias("width"), "crlf")
     used = files.agg(F.array_sort(F.array_distinct(F.flatten(F.collect_set("places")))).alias("places"), F.max("width").alias("width")).first()
     columns = ", ".join(f"cell_{i} string" for i in range(1, (used.width or 0) + 1)) or "cell_1 string"
     needed = [i for i in used.places if i > 0]
-    rows = spark.read.schema(columns).csv(
-        path, header=True, multiLine=True, lineSep="\n", quote='"', escape='"', enforceSchema=True, pathGlobFilter="*.[cC][sS][vV]*")
+    name = F.col("_metadata.file_name")
     # Spark escapes special characters in the names of the files that rows come from.
-    file = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-    found = rows.select(file.alias("source_file"), F.array(*[F.col(f"cell_{i}") for i in needed]).cast("array<string>").alias("cells"))
+    file = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+
+    def scan(several_lines: bool) -> DataFrame:
+        rows = spark.read.schema(columns).csv(path, header=True, multiLine=several_lines, lineSep="\n", quote='"', escape='"',
+                                              enforceSchema=True, pathGlobFilter=CSV_NAMES)
+        return rows.where(name.isin(broken) if several_lines else ~name.isin(broken)).select(
+            file.alias("source_file"), F.array(*[F.col(f"cell_{i}") for i in needed]).cast("array<string>").alias("cells"))
+
+    broken = _files_with_broken_lines(spark, path)
+    found = scan(False).union(scan(True)) if broken else scan(False)
     order = F.transform("places", lambda place: F.array_position(F.array(*map(F.lit, needed)).cast("array<int>"), place).cast("int") - 1)
-    placed = found.join(files.select("source_file", "places", order.alias("order"), F.when(F.col("crlf"), F.col("width")).alias("crlf_at")),
-                        "source_file")
+    # Lines are cut at line feeds, so that others within a cell stay; the last cell may end in the rest of a line end.
+    last = F.when(F.col("crlf"), F.array_position(F.array(*map(F.lit, needed)).cast("array<int>"), F.col("width")).cast("int") - 1)
+    placed = found.join(F.broadcast(files.select("source_file", order.alias("order"), last.alias("last"))), "source_file")
 
-    def cell(i: int) -> Column:
-        text = F.get("cells", F.get("order", F.lit(i)))
-        # Lines are cut at line feeds, so that others within a cell stay; the last cell may end in the rest of a line end.
-        return F.when(F.get("places", F.lit(i)) == F.col("crlf_at"), F.regexp_replace(text, r"\r\z", "")).otherwise(text)
+    def cell(i: Column) -> Column:
+        text = F.get("cells", i)
+        return F.when(i == F.col("last"), F.regexp_replace(text, r"\r\z", "")).otherwise(text)
 
-    return placed.select("source_file", *[_typed(cell(i), kind).alias(name) for i, (name, kind) in enumerate(cells.items())])
+    # The cells are put in order once for each row, not once for each use of a cell.
+    ordered = placed.select("source_file", F.transform("order", cell).alias("cells"))
+    return ordered.select("source_file", *[_typed(F.get("cells", F.lit(i)), kind).alias(name) for i, (name, kind) in enumerate(cells.items())])
 
 
 def load_exports(spark: SparkSession, replay_path: str, games_path: str, out_dir: str) -> None:

@@ -8,6 +8,7 @@ import gzip
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from replaylab.columns import REQUIRED_COLUMNS
 from replaylab.plans.ingest import run_land_finder_ids, run_replay_file_manifest
@@ -92,3 +93,28 @@ def test_studies_run_on_loaded_files(spark, tmp_path):
     assert [tuple(row) for row in run_decision_table(spark, out).collect()] == [(1, "Play", 3, 0.5, None, None)]
     pages = {row.page_id: row.data for row in Tables(spark, out).card_pages.collect()}
     assert pages[2] is None and [card.name for card in pages[1]] == ["Isle", None]
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_several_tasks_share_a_large_file(spark, tmp_path, line_end):
+    """Texts made up for this test; one file has line breaks in its cells, one a line of blanks."""
+    def write_quoted(name, *rows):
+        with open(tmp_path / name, "w", encoding="utf-8", newline="") as out:
+            csv.writer(out, quoting=csv.QUOTE_ALL, lineterminator=line_end).writerows([["rank", "draft_id"], *rows])
+
+    large = [(f'"{i}", x', f"d{i}") for i in range(2000)]
+    write_quoted("large.csv", *large)
+    write_quoted("broken.csv", ("a\nb", "e"), ("", "f\n"))
+    (tmp_path / "blank.csv").write_text("draft_id\n  \ng\n")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "10000")
+    try:
+        rows = exports.read_by_header(
+            spark, str(tmp_path), exports.csv_headers(spark, str(tmp_path)), {"draft_id": "string", "rank": "string"})
+        found = rows.select("source_file", "rank", "draft_id", F.spark_partition_id().alias("task")).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert sorted((row["rank"], row.draft_id) for row in found if row.source_file == "large.csv") == sorted(large)
+    assert len({row.task for row in found if row.source_file == "large.csv"}) > 1
+    assert sorted((row["rank"] or "", row.draft_id) for row in found if row.source_file != "large.csv") == [
+        ("", "  "), ("", "f\n"), ("", "g"), ("a\nb", "e")]
