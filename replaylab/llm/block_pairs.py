op1_near_vectors: compare small buckets together and join dense groups by few links

Symptom: Comparing the vectors that share a bucket took more Python time than all other steps together.
Evidence: On 51,282 vectors the stage that compares buckets ran 75 task seconds. Most buckets hold two or three vectors, and each had a matrix and an Arrow batch of its own. In dense groups of near-copies every linked pair went through union-find, 4.9 million calls in one profiled task.
Fix: Whole buckets are compared several at a time. Each vector is first joined by one link, and after that only links between different trees are followed.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 433 -> 325 s, shuffle 1.49 -> 1.24 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 386 -> 138 MB; at 6 GB of input CPU 3700 -> 1954 s, shuffle 24.68 -> 21.83 GB, spill 0.00 -> 0.00 GB, read 2.37 -> 2.37 GB, longest task 35 -> 36 s, peak JVM execution memory of a task 604 -> 386 MB; with hot keys, at 0.6 GB of input CPU 1212 -> 328 s, shuffle 1.37 -> 1.02 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 76 -> 7 s, peak JVM execution memory of a task 378 -> 176 MB.

@@ -20,14 +20,16 @@ def plan_chunks(members: DataFrame, max_members: int, max_size: int | None = Non
     return members.join(sizes, "grp")
 
 
-def compare_chunks(members: DataFrame, compare: Callable[[list, list | None], pa.RecordBatch], schema: str) -> DataFrame:
+def compare_chunks(members: DataFrame, compare: Callable[[list, list | None], pa.RecordBatch], schema: str, together: int = 1) -> DataFrame:
     """Run ``compare`` so that any two members of a group meet exactly once.
 
     ``members`` has ``grp``, ``id``, ``chunks`` and ``data`` (binary). Every
     two chunks of a group meet in a task of their own, so no task holds a
-    whole large group. ``compare`` gets a chunk as a list of (id, data) and a
-    second one, or None when the members of the first are to be compared with
-    each other.
+    whole large group. ``compare`` gets a chunk as a list of (id, data, grp)
+    and a second one, or None when the members of the first are to be compared
+    with each other. Groups that were not cut come several at a time, until
+    they have ``together`` members or more; only members with the same ``grp``
+    are then to be compared.
     """
     chunk = F.pmod(F.xxhash64("id", F.lit(7)), F.col("chunks")).cast("int")
     spread = (members.withColumn("own", chunk).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
@@ -42,10 +44,11 @@ def compare_chunks(members: DataFrame, compare: Callable[[list, list | None], pa
         for batch in batches:
             for grp, low, high, own, member, data in zip(*(x.to_pylist() for x in batch.columns)):
                 if (grp, low, high) != key:
-                    if key:
+                    if key and (len(held[0]) >= together or grp == key[0] or key[1] != key[2] or low != high):
                         yield done()
-                    key, held = (grp, low, high), ([], [])
-                held[own != low].append((member, data))
+                        held = ([], [])
+                    key = (grp, low, high)
+                held[own != low].append((member, data, grp))
         if key:
             yield done()
 

@@ -28,6 +28,7 @@ from replaylab.sources.sinks import cut_lineage
 
 HASHES = 3
 MAX_MEMBERS = 2_000
+TOGETHER = 200  # most buckets hold two or three vectors, so many are compared at once
 
 
 def hadamard(rows: np.ndarray) -> np.ndarray:
@@ -92,6 +93,35 @@ def counted_rows(stored: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return counts, unit_rows([x[8:] for x in stored])
 
 
+def _matrix(members: list, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Ids, unit vectors and groups of those members whose stored vectors have ``length`` bytes."""
+    ids, data, groups = zip(*(x for x in members if len(x[1]) == length))
+    return np.array(ids), counted_rows(data)[1], np.array(groups)
+
+
+def _join_linked(forest: Forest, ids: np.ndarray, other_ids: np.ndarray, linked: np.ndarray) -> None:
+    """Join every two ids that ``linked`` (rows by columns) marks.
+
+    Among many near-copies nearly all links are between vectors that are
+    joined already. So each row and column is first joined by one link only,
+    and then just the links between different trees are left.
+    """
+    rows, columns = np.flatnonzero(linked.any(axis=1)), np.flatnonzero(linked.any(axis=0))
+    if not len(rows):
+        return
+    ids, other_ids, linked = ids[rows], other_ids[columns], linked[rows][:, columns]
+
+    def join(some: np.ndarray, others: np.ndarray) -> None:
+        for a, b in zip(some.tolist(), others.tolist()):
+            forest.join(a, b)
+
+    join(ids, other_ids[linked.argmax(axis=1)])
+    join(ids[linked.argmax(axis=0)], other_ids)
+    trees, other_trees = (np.array([forest.find(x) for x in some.tolist()]) for some in (ids, other_ids))
+    i, j = np.nonzero(linked & (trees[:, None] != other_trees))
+    join(ids[i], other_ids[j])
+
+
 def _store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Vectors as bytes after their counts, with their buckets."""
     for batch in batches:
@@ -137,26 +167,27 @@ def link_vectors(vectors: DataFrame, min_cosine: float = 0.9) -> DataFrame:
     in_buckets = plan_chunks(members.join(shared, "grp").withColumn("size", F.lit(1)), MAX_MEMBERS).join(stored.select("id", "data"), "id")
 
     def connect(left: list, right: list | None) -> pa.RecordBatch:
-        ids, data = zip(*left)
-        other_ids, other = zip(*(right or left))
         forest = Forest()
-        (_, a), (_, b) = counted_rows(data), counted_rows(other)
-        for i, row in enumerate(a):
-            for j in np.flatnonzero(b @ row >= min_cosine).tolist():
-                forest.join(ids[i], other_ids[j])
+        for length in {len(data) for _, data, _ in left}:  # the same within a group
+            ids, a, own = _matrix(left, length)
+            other_ids, b, other = _matrix(right, length) if right else (ids, a, own)
+            for at in range(0, len(a), TOGETHER):
+                rows = slice(at, at + TOGETHER)
+                near = (a[rows] @ b.T >= min_cosine) & (own[rows, None] == other) & (ids[rows, None] != other_ids)
+                _join_linked(forest, ids[rows], other_ids, near)
         return edge_batch(forest.edges())
 
-    groups = cut_lineage(spark, components(spark, compare_chunks(in_buckets, connect, EDGE_TYPE)), "groups")
+    groups = cut_lineage(spark, components(spark, compare_chunks(in_buckets, connect, EDGE_TYPE, TOGETHER)), "groups")
 
     # Linked vectors are in one component, so counting within components misses none.
     def count(left: list, right: list | None) -> pa.RecordBatch:
-        ids, data = zip(*left)
+        ids, data, _ = zip(*left)
         counts, a = counted_rows(data)
         if right is None:
             near = a @ a.T >= min_cosine
             np.fill_diagonal(near, False)
             return edge_batch(list(zip(ids, (near @ counts).tolist())))
-        other_ids, other = zip(*right)
+        other_ids, other, _ = zip(*right)
         other_counts, b = counted_rows(other)
         near = a @ b.T >= min_cosine
         return edge_batch([*zip(ids, (near @ other_counts).tolist()), *zip(other_ids, (counts @ near).tolist())])

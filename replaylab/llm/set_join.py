@@ -241,7 +241,7 @@ def _link_sets(percent: int):
     def compare(left: list, right: list | None) -> pa.RecordBatch:
         forest = Forest()
         tree = PrefixTree(percent, forest)
-        sets = lambda rows: sorted(((len(x), name, np.frombuffer(x, np.uint64)) for name, x in rows), key=lambda x: x[:2])
+        sets = lambda rows: sorted(((len(x), name, np.frombuffer(x, np.uint64)) for name, x, _ in rows), key=lambda x: x[:2])
         for _, name, own in sets(left):
             if right is None:
                 tree.link(name, own)

@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+import itertools
 import os
 import random
 import re
 import time
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import regex
 import tokenizers
 
 from replaylab.llm import (
-    bpe_tree, decontaminate, languages, licenses, near_vectors, page_text, pieces, set_join, token_counts, token_files, url_rules)
+    bpe_tree, components, decontaminate, languages, licenses, near_vectors, page_text, pieces, set_join, token_counts, token_files, url_rules)
+from replaylab.llm.block_pairs import compare_chunks
 from replaylab.sources.sinks import new_run_dir
 
 WORDS = "the a river of stone and it's don't 12 über naïve 漢字 (so) end. we'll\tnow \n\n then   three".split(" ")
@@ -172,6 +175,41 @@ def test_exact_copies_of_vectors_link_with_each_other(spark):
         **{i: (5, 3, False) for i in range(5, 10)}, 3: (5, 3, True), 2: (1, 1, False), 1: (1, 1, True), 0: (0, 0, True)}
 
 
+def test_small_groups_are_compared_together(spark):
+    # Groups of two, and one that is cut into chunks.
+    rows = [(i // 2, i, 1, b"") for i in range(400)] + [(1_000, i, 3, b"") for i in range(1_000, 1_060)]
+    members = spark.createDataFrame(rows, "grp bigint, id bigint, chunks int, data binary").coalesce(1)
+
+    def meet(left, right):
+        pairs = [(a, b) for i, (a, _, own) in enumerate(left) for b, _, other in (left[i + 1:] if right is None else right) if own == other]
+        return pa.RecordBatch.from_arrays([pa.array([[sorted(x) for x in pairs]], pa.list_(pa.list_(pa.int64())))], ["pairs"])
+
+    calls = [row.pairs for row in compare_chunks(members, meet, "pairs array<array<bigint>>", together=20).collect()]
+    assert len(calls) < 100
+    assert sorted(map(tuple, (x for pairs in calls for x in pairs))) == [
+        *((i, i + 1) for i in range(0, 400, 2)), *itertools.combinations(range(1_000, 1_060), 2)]
+
+
+def test_dense_links_are_joined_by_few(monkeypatch):
+    rng = np.random.default_rng(3)
+    joins, join = [], components.Forest.join
+    monkeypatch.setattr(components.Forest, "join", lambda *args: joins.append(args) or join(*args))
+    for share, most in ((1.0, 200), (0.02, 10_000)):
+        linked, forest, plain = rng.random((100, 100)) < share, components.Forest(), components.Forest()
+        joins.clear()
+        near_vectors._join_linked(forest, np.arange(100), np.arange(1_000, 1_100), linked)
+        assert len(joins) <= most
+        for i, j in zip(*map(np.ndarray.tolist, np.nonzero(linked))):
+            plain.join(i, 1_000 + j)
+        assert sorted(forest.edges()) == sorted(plain.edges())
+
+
+def test_vectors_of_different_lengths_do_not_link(spark):
+    made = [(i, [1.0, 0.01 * (i % 4)] + [0.0] * (i // 4)) for i in range(12)]
+    found = near_vectors.link_vectors(spark.createDataFrame(made, "vec_id bigint, embedding array<double>")).collect()
+    assert {x.vec_id: (x.n_links, x.component_id) for x in found} == {i: (3, i // 4 * 4) for i in range(12)}
+
+
 def test_languages_are_told_apart(spark):
     rng = random.Random(6)
     syllables = {"aa": ["ka", "lo", "mi"], "bb": ["str", "ung", "ich"], "cc": ["eau", "ous", "ais"]}
