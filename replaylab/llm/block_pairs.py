op1_near_vectors: count the members of each bucket once

Symptom: Finding the buckets that several vectors share moved every bucket entry through many joins and groupings.
Evidence: 51,282 vectors give 4.1 million bucket entries. They were shuffled to drop repeats, grouped to find shared buckets, joined, and then grouped and joined again to cut large buckets. One stage read 16.0 million rows.
Fix: Repeats are dropped within a vector's own row, the only place where they occur. One grouping now leaves out buckets with a single vector and plans the cuts.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 433 -> 325 s, shuffle 1.49 -> 1.24 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 386 -> 138 MB; at 6 GB of input CPU 3700 -> 1954 s, shuffle 24.68 -> 21.83 GB, spill 0.00 -> 0.00 GB, read 2.37 -> 2.37 GB, longest task 35 -> 36 s, peak JVM execution memory of a task 604 -> 386 MB; with hot keys, at 0.6 GB of input CPU 1212 -> 328 s, shuffle 1.37 -> 1.02 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 76 -> 7 s, peak JVM execution memory of a task 378 -> 176 MB.

@@ -9,15 +9,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def plan_chunks(members: DataFrame, max_members: int, max_size: int | None = None) -> DataFrame:
+def plan_chunks(members: DataFrame, max_members: int, max_size: int | None = None, least: int = 1) -> DataFrame:
     """Adds ``chunks``, the number of chunks that each group is cut into, so that none is too large.
 
-    ``members`` has ``grp`` and ``size`` (both bigint). A chunk holds about
-    ``max_members`` members whose sizes add up to about ``max_size``.
+    ``members`` has ``grp`` and, with ``max_size``, ``size`` (both bigint). A
+    chunk holds about ``max_members`` members whose sizes add up to about
+    ``max_size``. Groups with fewer than ``least`` members are left out.
     """
-    sizes = members.groupBy("grp").agg(F.greatest(
-        F.ceil(F.count("*") / max_members), F.ceil(F.sum("size") / (max_size or 1 << 62))).cast("int").alias("chunks"))
-    return members.join(sizes, "grp")
+    chunks = F.ceil(F.count("*") / max_members)
+    if max_size:
+        chunks = F.greatest(chunks, F.ceil(F.sum("size") / max_size))
+    sizes = members.groupBy("grp").agg(chunks.cast("int").alias("chunks"), F.count("*").alias("n")).where(F.col("n") >= least)
+    return members.join(sizes.select("grp", "chunks"), "grp")
 
 
 def compare_chunks(members: DataFrame, compare: Callable[[list, list | None], pa.RecordBatch], schema: str, together: int = 1) -> DataFrame:

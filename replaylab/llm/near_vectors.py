@@ -162,9 +162,9 @@ def link_vectors(vectors: DataFrame, min_cosine: float = 0.9) -> DataFrame:
     stored = cut_lineage(spark, distinct.mapInArrow(
         _store, "id bigint, copies bigint, lowest bigint, data binary, buckets array<bigint>"), "vectors")
 
-    members = stored.select(F.explode("buckets").alias("grp"), "id").distinct()
-    shared = members.groupBy("grp").agg(F.count("*").alias("n")).where("n > 1").select("grp")
-    in_buckets = plan_chunks(members.join(shared, "grp").withColumn("size", F.lit(1)), MAX_MEMBERS).join(stored.select("id", "data"), "id")
+    # Each vector has one row here, so a bucket can only be repeated within its row.
+    members = stored.select(F.explode(F.array_distinct("buckets")).alias("grp"), "id")
+    in_buckets = plan_chunks(members, MAX_MEMBERS, least=2).join(stored.select("id", "data"), "id")
 
     def connect(left: list, right: list | None) -> pa.RecordBatch:
         forest = Forest()
@@ -192,7 +192,7 @@ def link_vectors(vectors: DataFrame, min_cosine: float = 0.9) -> DataFrame:
         near = a @ b.T >= min_cosine
         return edge_batch([*zip(ids, (near @ other_counts).tolist()), *zip(other_ids, (counts @ near).tolist())])
 
-    named = groups.withColumnsRenamed({"node": "id", "component": "grp"}).withColumn("size", F.lit(1))
+    named = groups.withColumnsRenamed({"node": "id", "component": "grp"})
     in_groups = plan_chunks(named, MAX_MEMBERS).join(stored.select("id", "data"), "id")
     links = compare_chunks(in_groups, count, EDGE_TYPE).groupBy(F.col("a").alias("id")).agg(F.sum("b").alias("others"))
     placed = stored.select("id", "copies", "lowest").join(groups.withColumnRenamed("node", "id"), "id", "left").join(

@@ -16,7 +16,7 @@ import tokenizers
 
 from replaylab.llm import (
     bpe_tree, components, decontaminate, languages, licenses, near_vectors, page_text, pieces, set_join, token_counts, token_files, url_rules)
-from replaylab.llm.block_pairs import compare_chunks
+from replaylab.llm.block_pairs import compare_chunks, plan_chunks
 from replaylab.sources.sinks import new_run_dir
 
 WORDS = "the a river of stone and it's don't 12 über naïve 漢字 (so) end. we'll\tnow \n\n then   three".split(" ")
@@ -175,6 +175,12 @@ def test_exact_copies_of_vectors_link_with_each_other(spark):
         **{i: (5, 3, False) for i in range(5, 10)}, 3: (5, 3, True), 2: (1, 1, False), 1: (1, 1, True), 0: (0, 0, True)}
 
 
+def test_groups_are_cut_by_members_and_size(spark):
+    members = spark.createDataFrame([(1, 9), *[(2, 1)] * 5, *[(3, 5)] * 2, (None, 1), (None, 1)], "grp bigint, size bigint")
+    assert {(x.grp, x.chunks) for x in plan_chunks(members, 2).collect()} == {(1, 1), (2, 3), (3, 1)}
+    assert {(x.grp, x.chunks) for x in plan_chunks(members, 2, max_size=3, least=2).collect()} == {(2, 3), (3, 4)}
+
+
 def test_small_groups_are_compared_together(spark):
     # Groups of two, and one that is cut into chunks.
     rows = [(i // 2, i, 1, b"") for i in range(400)] + [(1_000, i, 3, b"") for i in range(1_000, 1_060)]
